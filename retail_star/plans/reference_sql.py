@@ -497,6 +497,59 @@ FILE_ARRIVAL_MONITOR = _with(_FILES) + """
 SELECT feed, date_trunc('hour', arrived_at) AS window_start, count(*) AS files
 FROM files GROUP BY ALL"""
 
+def _bootstrap_dim(spec) -> str:
+    order = ", ".join(f"{c} NULLS FIRST" for c in spec.staged)
+    cols = ", ".join(f"d.{c}" for c in spec.staged)
+    return f"""
+{spec.dimension} AS (
+  SELECT row_number() OVER (ORDER BY {order}) AS {spec.skey}, * FROM (
+    SELECT DISTINCT {cols} FROM {spec.table} d JOIN boot b
+      ON d.source_file = b.file_path AND b.feed = '{spec.feed}'))"""
+
+
+#: First star built from every file before 2021-02-01, without validation.
+BOOTSTRAP_FACT = _with(_FILES, """
+boot AS (SELECT file_path, feed FROM files
+         WHERE feed IN ('Customers', 'Products', 'Stores', 'Orders', 'OrderDetails')
+           AND arrived_at < TIMESTAMP '2021-02-01 00:00:00')""",
+    *[_bootstrap_dim(s) for s in DIMENSIONS]) + """
+SELECT DISTINCT l.orderid, p.product_skey, c.customer_skey, s.store_skey,
+       strftime(o.orderdate, '%Y%m%d') AS date_key, l.quantity, l.price,
+       CAST(l.quantity * l.price AS DECIMAL(18,2)) AS total, o.totalprice AS grand_total
+FROM order_line_feed l JOIN boot bl ON l.source_file = bl.file_path AND bl.feed = 'OrderDetails'
+JOIN order_feed o ON o.orderid = l.orderid
+JOIN boot bo ON o.source_file = bo.file_path AND bo.feed = 'Orders'
+JOIN product_history p ON p.productid = l.productid
+JOIN customer_history c ON c.customerid = o.customerid
+JOIN store_history s ON s.storeid = o.storeid"""
+
+#: The landed order rows, as loading the Orders CSV files must reproduce them.
+ORDER_FEED_ROWS = """
+SELECT orderid, customerid, storeid, orderdate, totalprice, lastmodified, source_file FROM order_feed"""
+
+
+def _content_sql(spec) -> str:
+    cols = ", ".join(f"{c} := {c}" for c in spec.columns)
+    return f"""
+  SELECT '{spec.table}' AS t, source_file, count(*) AS n,
+         string_agg(r, chr(10) ORDER BY r) AS content
+  FROM (SELECT source_file, CAST(to_json(struct_pack({cols})) AS VARCHAR) AS r FROM {spec.table})
+  GROUP BY source_file"""
+
+
+#: Files whose rows repeat an earlier file of the same folder exactly.
+RESENT_FILES = _with(_FILES, "content AS (" + " UNION ALL ".join(_content_sql(s) for s in FEEDS)
+                     + ")", """
+fc AS (SELECT f.file_path, f.feed AS folder, f.file_seq, c.t, c.content
+       FROM files f JOIN content c ON c.source_file = f.file_path)""") + """
+SELECT file_path, original_path FROM (
+  SELECT a.file_path,
+         (SELECT b.file_path FROM fc b WHERE b.folder = a.folder AND b.t = a.t
+            AND b.content = a.content AND b.file_seq < a.file_seq
+          ORDER BY b.file_seq LIMIT 1) AS original_path
+  FROM fc a) WHERE original_path IS NOT NULL"""
+
+
 #: Queries that read the gate-checked feeds, keyed by the name they are registered under.
 BY_NAME = {
     "feed_validation_gate": FEED_VALIDATION_GATE,
@@ -557,4 +610,7 @@ BY_NAME = {
     "stream_store_daily_revenue": STREAM_STORE_DAILY_REVENUE,
     "file_arrival_monitor": FILE_ARRIVAL_MONITOR,
     "landing_stream_ingest": LOADED_FACT,
+    "star_bootstrap": BOOTSTRAP_FACT,
+    "csv_feed_load": ORDER_FEED_ROWS,
+    "resent_files": RESENT_FILES,
 }
