@@ -61,11 +61,13 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the checkpoint folder and continue from the written copy.
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` as Parquet under the checkpoint folder and continue from the copy.
 
     Used at stage boundaries (file catalog, dimension histories) so later plans
-    start from a stored table instead of repeating a long lineage.
+    start from a stored, column-pruned table instead of repeating a long
+    lineage.  One job computes and writes the rows.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

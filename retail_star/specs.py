@@ -122,3 +122,17 @@ DIMENSIONS = (CUSTOMERS, PRODUCTS, STORES)
 #: Columns of the order-line fact.
 FACT_COLUMNS = ("orderid", "product_skey", "customer_skey", "store_skey", "date_key",
                 "quantity", "price", "total", "grand_total")
+
+#: Stored order-line fact rows, ``batch`` naming the OrderDetails file that added them.
+FACT_SCHEMA = T.StructType([
+    T.StructField("batch", T.StringType()),
+    T.StructField("orderid", T.LongType()),
+    T.StructField("product_skey", T.LongType()),
+    T.StructField("customer_skey", T.LongType()),
+    T.StructField("store_skey", T.LongType()),
+    T.StructField("date_key", T.StringType()),
+    T.StructField("quantity", T.IntegerType()),
+    T.StructField("price", MONEY),
+    T.StructField("total", MONEY),
+    T.StructField("grand_total", MONEY),
+])
