@@ -4,9 +4,10 @@ Spark's global windows (``Window.orderBy`` without ``partitionBy``) and windows
 over one hot key run in a single task.  The operators here keep the work
 spread out instead:
 
-* ``running_total`` range-partitions the rows on the ordering, computes the
-  running value inside each range, and adds the totals of all earlier ranges
-  from a table with one row per range (a proven size bound, so it is
+* ``running_total`` splits the rows into ordered buckets (bounds sampled once
+  and fixed, so a row's bucket depends only on its values), computes the
+  running value inside each bucket, and adds the totals of all earlier buckets
+  from a table with one row per bucket (a proven size bound, so it is
   broadcast).
 * ``with_sequence`` numbers rows 1, 2, ... in a total order that way.
 * ``with_neighbours`` finds the next or previous row of the same group by
@@ -21,16 +22,55 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+MAX_BUCKETS = 1024
+SAMPLE_PER_BUCKET = 64
+
+
 def _buckets(df: DataFrame, buckets: int | None) -> int:
-    if buckets:
-        return buckets
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(1, min(n, MAX_BUCKETS))
 
 
 def _cols(cols) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
 
 
+def _bucket_of(df: DataFrame, order: list[Column], n: int) -> Column:
+    """A bucket number that grows with the row's position in ``order``.
+
+    Up to ``n - 1`` bounds are taken from a random sample of the order keys
+    (one bounded job), sorted by Spark, and fixed as literals; a row's bucket is
+    the number of bounds below its key, found by binary search.  Because the
+    bucket depends only on the row's own values, every recomputation of the
+    plan puts a row in the same bucket.
+    """
+    names = [f"_bk{i}" for i in range(len(order))]
+    keys = df.select(*[c.alias(nm) for c, nm in zip(order, names)])
+    types = [keys.schema[nm].dataType for nm in names]
+    if n <= 1:
+        return F.lit(0)
+    sample = (keys.withColumn("_bk_r", F.rand(17)).orderBy("_bk_r")
+                  .limit(n * SAMPLE_PER_BUCKET).drop("_bk_r")
+                  .orderBy(*names).collect())
+    if not sample:
+        return F.lit(0)
+    picks = sorted({len(sample) * i // n for i in range(1, n)})
+    bounds = [sample[i] for i in picks if i < len(sample)]
+    key = F.struct(*[c.alias(nm) for c, nm in zip(order, names)])
+
+    def literal(row):
+        return F.struct(*[F.lit(v).cast(t).alias(nm) for v, t, nm in zip(row, types, names)])
+
+    def search(lo: int, hi: int) -> Column:
+        # Number of bounds below the key, given that it lies between bounds lo and hi.
+        if lo >= hi:
+            return F.lit(lo)
+        mid = (lo + hi) // 2
+        return F.when(key > literal(bounds[mid]), search(mid + 1, hi)).otherwise(search(lo, mid))
+
+    return search(0, len(bounds))
+
+
 def running_total(df: DataFrame, order_cols, value: Column, out: str,
                   how: str = "sum", buckets: int | None = None) -> DataFrame:
     """Add ``out``, the inclusive running sum (or max) of ``value`` in ``order_cols`` order.
@@ -40,14 +80,13 @@ def running_total(df: DataFrame, order_cols, value: Column, out: str,
     order = _cols(order_cols)
     agg = {"sum": F.sum, "max": F.max}[how]
     n = _buckets(df, buckets)
-    ranged = (df.withColumn("_rt_value", value)
-                .repartitionByRange(n, *order)
-                .withColumn("_rt_bucket", F.spark_partition_id()))
+    keyed = (df.withColumn("_rt_value", value)
+               .withColumn("_rt_bucket", _bucket_of(df, order, n)))
     inside = Window.partitionBy("_rt_bucket").orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    local = ranged.withColumn("_rt_local", agg("_rt_value").over(inside))
-    # One row per range: the carry-in of all earlier ranges.
-    per_bucket = ranged.groupBy("_rt_bucket").agg(agg("_rt_value").alias("_rt_part"))
+    local = keyed.withColumn("_rt_local", agg("_rt_value").over(inside))
+    # One row per bucket: the carry-in of all earlier buckets (at most MAX_BUCKETS rows).
+    per_bucket = keyed.groupBy("_rt_bucket").agg(agg("_rt_value").alias("_rt_part"))
     earlier = Window.orderBy("_rt_bucket").rowsBetween(Window.unboundedPreceding, -1)
     carry = per_bucket.select("_rt_bucket", agg("_rt_part").over(earlier).alias("_rt_carry"))
     joined = local.join(F.broadcast(carry), "_rt_bucket", "left")

@@ -103,13 +103,14 @@ def basket_pairs(star: DataFrame, k: int = 100) -> DataFrame:
     return pairs.orderBy(F.col("orders").desc(), "product_a", "product_b").limit(k)
 
 
-def resolve_customer_identities(customer_rows: DataFrame, max_rounds: int = 64) -> DataFrame:
+def resolve_customer_identities(customer_rows: DataFrame) -> DataFrame:
     """Group customer ids linked through shared e-mail addresses (connected components).
 
     Ids and normalised e-mails form a bipartite graph; every id starts with its
     own id as label and labels flow id -> e-mail -> id as minima until nothing
-    changes.  Each round is two grouped minima and two joins, checkpointed so the
-    lineage stays short.
+    changes.  Labels only decrease, so this ends after at most as many rounds as
+    the longest chain of linked ids.  Each round is two grouped minima and two
+    joins, written out so the lineage stays short.
     """
     ids = customer_rows.filter(F.col("customerid").isNotNull()).select("customerid").distinct()
     email = F.lower(F.trim(F.col("email")))
@@ -118,7 +119,7 @@ def resolve_customer_identities(customer_rows: DataFrame, max_rounds: int = 64)
                         .filter(F.col("email").isNotNull() & (F.col("email") != ""))
                         .distinct())
     labels = materialize(ids.withColumn("label", F.col("customerid")))
-    for _ in range(max_rounds):
+    while True:
         by_email = (edges.join(labels, "customerid")
                     .groupBy("email").agg(F.min("label").alias("label")))
         proposed = (edges.join(by_email, "email")

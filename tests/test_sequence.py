@@ -43,3 +43,13 @@ def test_neighbours_match_lead_and_lag(spark):
 def test_sequence_on_empty_input(spark):
     df = spark.range(0).select(F.col("id").alias("o"))
     assert with_sequence(df, ["o"], "seq").count() == 0
+
+
+def test_sequence_with_pruned_payload_columns(spark):
+    # Extra columns that only one branch of the plan reads must not change the numbering.
+    df = _data(spark).withColumn("payload", F.concat(F.lit("p"), F.col("o").cast("string")))
+    df = df.repartition(5)
+    got = with_sequence(df, ["g", "o"], "seq").select("g", "o", "payload", "seq")
+    ref = df.withColumn("rn", F.row_number().over(Window.orderBy("g", "o")))
+    assert got.join(ref, ["g", "o", "payload"]).filter("seq != rn").count() == 0
+    assert got.select("seq").distinct().count() == 3000
