@@ -113,7 +113,8 @@ def resolve_customer_identities(customer_rows: DataFrame) -> DataFrame:
     joins, written out so the lineage stays short.
     """
     ids = customer_rows.filter(F.col("customerid").isNotNull()).select("customerid").distinct()
-    email = F.lower(F.trim(F.col("email")))
+    # Surrounding white space of any kind is dropped, then the address is lower-cased.
+    email = F.lower(F.regexp_replace(F.col("email"), r"(?U)^\s+|\s+$", ""))
     edges = materialize(customer_rows.filter(F.col("customerid").isNotNull())
                         .select("customerid", email.alias("email"))
                         .filter(F.col("email").isNotNull() & (F.col("email") != ""))
