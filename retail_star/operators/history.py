@@ -65,12 +65,18 @@ def changed_rows(rows: DataFrame, spec: FeedSpec, prior_open: DataFrame | None =
 
 
 def with_validity(versions: DataFrame, spec: FeedSpec) -> DataFrame:
-    """Add end_date (next version's start, else 9999-01-01) and active."""
-    nxt = with_neighbours(versions, [spec.key], [spec.skey], ["start_date"], ("next",))
+    """Add end_date (next version's start, else 9999-01-01) and active.
+
+    Also keeps ``has_prev`` (whether an earlier version of the key exists) and
+    ``next_start_date``, which ``lookup_intervals`` reuses: versions numbered by
+    this module follow file order, so within a key surrogate-key order is
+    start-date order.
+    """
+    both = with_neighbours(versions, [spec.key], [spec.skey], ["start_date"], ("next", "prev"))
     end = F.coalesce(F.col("next_start_date"), open_end())
-    return (nxt.withColumn("end_date", end)
-               .withColumn("active", end == open_end())
-               .drop("next_start_date", "has_next"))
+    return (both.withColumn("end_date", end)
+                .withColumn("active", end == open_end())
+                .drop("has_next", "prev_start_date"))
 
 
 def history_columns(spec: FeedSpec) -> list[str]:
@@ -110,13 +116,15 @@ def lookup_intervals(history: DataFrame, spec: FeedSpec) -> DataFrame:
     Versions of a key are ordered by (start_date, surrogate key); a version is
     valid from its start until the next version's start, and the first one is
     also valid for every earlier date.  Of several versions starting the same
-    day only the last keeps a non-empty interval.
+    day only the last keeps a non-empty interval.  Histories from
+    ``with_validity`` already carry their neighbours in that order.
     """
-    both = with_neighbours(history, [spec.key], ["start_date", spec.skey], ["start_date"],
-                           ("next", "prev"))
+    if not {"has_prev", "next_start_date"} <= set(history.columns):
+        history = with_neighbours(history, [spec.key], ["start_date", spec.skey], ["start_date"],
+                                  ("next", "prev")).drop("has_next", "prev_start_date")
     valid_from = F.when(~F.col("has_prev"), F.lit("0001-01-01").cast("date")) \
                   .otherwise(F.col("start_date"))
     valid_to = F.coalesce(F.col("next_start_date"), F.lit("9999-12-31").cast("date"))
-    return (both.withColumn("valid_from", valid_from)
-                .withColumn("valid_to", valid_to)
-                .drop("next_start_date", "prev_start_date", "has_next", "has_prev"))
+    return (history.withColumn("valid_from", valid_from)
+                   .withColumn("valid_to", valid_to)
+                   .drop("next_start_date", "has_prev"))

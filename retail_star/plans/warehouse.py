@@ -6,6 +6,8 @@ them, and the reports read them.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,6 +57,12 @@ class Warehouse:
         return self.history(feed, changed_only).select(*history_columns(BY_FEED[feed]))
 
     def histories(self, changed_only: bool = False) -> dict:
+        """All three dimensions; missing ones are built concurrently as separate jobs."""
+        missing = [s.feed for s in DIMENSIONS if (s.feed, changed_only) not in self._histories]
+        if len(missing) > 1:
+            _ = self.catalog
+            with ThreadPoolExecutor(max_workers=len(missing)) as pool:
+                list(pool.map(lambda f: self.history(f, changed_only), missing))
         return {s.feed: self.history(s.feed, changed_only) for s in DIMENSIONS}
 
     def loaded_fact(self) -> DataFrame:
