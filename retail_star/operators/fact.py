@@ -82,13 +82,30 @@ def _bind_every_version(lines: DataFrame, histories: dict, so_far: bool) -> Data
     return out
 
 
-def _wide_columns(with_batch: bool) -> list:
-    cols = (["batch"] if with_batch else []) + list(FACT_COLUMNS) + ["orderdate"]
+def _attribute_columns() -> list:
+    cols = []
     for spec in (PRODUCTS, CUSTOMERS, STORES):
         cols += [_PREFIX[spec.feed] + spec.key] + [_PREFIX[spec.feed] + a for a in spec.attributes]
     return cols
 
 
+def _wide_columns(with_batch: bool) -> list:
+    return (["batch"] if with_batch else []) + list(FACT_COLUMNS) + ["orderdate"] + \
+        _attribute_columns()
+
+
+def _distinct_fact_rows(df: DataFrame, with_batch: bool) -> DataFrame:
+    """Distinct fact rows, carrying the attributes of the bound versions.
+
+    The attributes depend on the surrogate keys, so grouping on the fact columns
+    alone and taking each attribute's value gives the same rows as a distinct
+    over everything, while letting Catalyst drop attributes a report never reads
+    instead of shuffling them.
+    """
+    keys = (["batch"] if with_batch else []) + list(FACT_COLUMNS) + ["orderdate"]
+    return df.groupBy(*keys).agg(*[F.first(c).alias(c) for c in _attribute_columns()])
+
+
 def fact_as_loaded(catalog: DataFrame, landing, histories: dict,
                    new_files: DataFrame | None = None) -> DataFrame:
     """Fact rows appended by the OrderDetails files of ``catalog`` (or of
@@ -113,7 +130,7 @@ def fact_as_loaded(catalog: DataFrame, landing, histories: dict,
     bound = bound.withColumns({"product_productid": F.col("productid"),
                                "customer_customerid": F.col("customerid"),
                                "store_storeid": F.col("storeid")})
-    return _finish(bound).select(*_wide_columns(True)).distinct()
+    return _distinct_fact_rows(_finish(bound).select(*_wide_columns(True)), with_batch=True)
 
 
 def fact_bootstrap(files: DataFrame, landing, histories: dict) -> DataFrame:
@@ -128,7 +145,7 @@ def fact_bootstrap(files: DataFrame, landing, histories: dict) -> DataFrame:
     bound = bound.withColumns({"product_productid": F.col("productid"),
                                "customer_customerid": F.col("customerid"),
                                "store_storeid": F.col("storeid")})
-    return _finish(bound).select(*_wide_columns(False)).distinct()
+    return _distinct_fact_rows(_finish(bound).select(*_wide_columns(False)), with_batch=False)
 
 
 def current_headers(catalog: DataFrame, landing) -> DataFrame:
