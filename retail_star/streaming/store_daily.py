@@ -41,6 +41,11 @@ def _current_headers(headers: DataFrame | None) -> DataFrame | None:
     return latest.select("orderid", "h.storeid", "h.orderdate")
 
 
+def _or_empty(spark: SparkSession, stored: DataFrame | None, like: DataFrame) -> DataFrame:
+    """The stored table, or no rows with ``like``'s columns when nothing was written yet."""
+    return stored if stored is not None else spark.createDataFrame([], like.schema)
+
+
 def _contribution(headers: DataFrame, lines: DataFrame, sign: int) -> DataFrame:
     joined = lines.join(headers, "orderid")
     return joined.groupBy("storeid", "orderdate").agg(
@@ -75,8 +80,10 @@ def apply_revenue_batch(spark: SparkSession, store: StarStore, landing, files: D
 
     affected = (new_headers.select("orderid").union(fresh_lines.select("orderid"))
                 .filter(F.col("orderid").isNotNull()).distinct())
-    all_lines = store.read(LINES, before_load=load_id + 1).select(*LINE_KEY)
-    now_headers = _current_headers(store.read(HEADERS, before_load=load_id + 1))
+    all_lines = _or_empty(spark, store.read(LINES, before_load=load_id + 1),
+                          fresh_lines).select(*LINE_KEY)
+    now_headers = _current_headers(_or_empty(spark, store.read(HEADERS, before_load=load_id + 1),
+                                             new_headers))
     parts = [_contribution(now_headers.join(affected, "orderid", "left_semi"),
                            all_lines.join(affected, "orderid", "left_semi"), 1)]
     if old_headers is not None and old_lines is not None:
@@ -103,7 +110,10 @@ def current_revenue(store: StarStore, before_load: int | None = None,
     """Latest revenue and line count of every (storeid, orderdate) group."""
     updates = store.read(DAILY, before_load=before_load)
     if updates is None:
-        return None
+        if before_load is not None:
+            return None
+        return store.spark.createDataFrame(
+            [], "storeid bigint, orderdate date, revenue decimal(28,2), lines bigint")
     latest = updates.groupBy("storeid", "orderdate").agg(
         F.max_by(F.struct("revenue", "lines"), "load_id").alias("v"))
     out = latest.select("storeid", "orderdate", "v.revenue", "v.lines")
