@@ -35,25 +35,30 @@ def _cols(cols) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
 
 
-def _bucket_of(df: DataFrame, order: list[Column], n: int) -> Column:
+def _bucket_of(df: DataFrame, order: list[Column], n: int) -> Column | None:
     """A bucket number that grows with the row's position in ``order``.
 
     Up to ``n - 1`` bounds are taken from a random sample of the order keys
-    (one bounded job), sorted by Spark, and fixed as literals; a row's bucket is
+    (a count, then a bounded sample), sorted by Spark, and fixed as literals; a row's bucket is
     the number of bounds below its key, found by binary search.  Because the
     bucket depends only on the row's own values, every recomputation of the
-    plan puts a row in the same bucket.
+    plan puts a row in the same bucket.  Returns None when one bucket suffices
+    (at most ``SAMPLE_PER_BUCKET`` rows, or a single bucket requested).
     """
     names = [f"_bk{i}" for i in range(len(order))]
     keys = df.select(*[c.alias(nm) for c, nm in zip(order, names)])
     types = [keys.schema[nm].dataType for nm in names]
     if n <= 1:
-        return F.lit(0)
-    sample = (keys.withColumn("_bk_r", F.rand(17)).orderBy("_bk_r")
-                  .limit(n * SAMPLE_PER_BUCKET).drop("_bk_r")
-                  .orderBy(*names).collect())
+        return None
+    total = keys.count()
+    if total <= SAMPLE_PER_BUCKET:
+        return None
+    # A Bernoulli sample of about n * SAMPLE_PER_BUCKET keys: each task keeps only
+    # its share, so nothing funnels through one partition; Spark sorts the sample.
+    fraction = min(1.0, n * SAMPLE_PER_BUCKET / total)
+    sample = keys.sample(withReplacement=False, fraction=fraction, seed=17).orderBy(*names).collect()
     if not sample:
-        return F.lit(0)
+        return None
     picks = sorted({len(sample) * i // n for i in range(1, n)})
     bounds = [sample[i] for i in picks if i < len(sample)]
     key = F.struct(*[c.alias(nm) for c, nm in zip(order, names)])
@@ -79,9 +84,13 @@ def running_total(df: DataFrame, order_cols, value: Column, out: str,
     """
     order = _cols(order_cols)
     agg = {"sum": F.sum, "max": F.max}[how]
-    n = _buckets(df, buckets)
-    keyed = (df.withColumn("_rt_value", value)
-               .withColumn("_rt_bucket", _bucket_of(df, order, n)))
+    bucket = _bucket_of(df, order, _buckets(df, buckets))
+    valued = df.withColumn("_rt_value", value)
+    if bucket is None:
+        # Few rows: one ordered pass, no carry needed.
+        whole = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return valued.withColumn(out, agg("_rt_value").over(whole)).drop("_rt_value")
+    keyed = valued.withColumn("_rt_bucket", bucket)
     inside = Window.partitionBy("_rt_bucket").orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     local = keyed.withColumn("_rt_local", agg("_rt_value").over(inside))
