@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from retail_star.operators.files import passing_files, rows_of_files
 from retail_star.operators.sequence import with_neighbours, with_sequence
+from retail_star.session import materialize
 from retail_star.specs import OPEN_END_DATE, FeedSpec
 
 
@@ -92,8 +93,9 @@ def dimension_history(catalog: DataFrame, feed_rows: DataFrame, spec: FeedSpec,
     """
     rows = staged_rows(catalog, feed_rows, spec)
     if changed_only:
-        rows = changed_rows(rows, spec)
-    return with_validity(number_versions(rows, spec), spec)
+        rows = materialize(changed_rows(rows, spec), "changed-rows")
+    # Stored once numbered, so the neighbour pass samples and joins a table, not a plan.
+    return with_validity(materialize(number_versions(rows, spec), "versions"), spec)
 
 
 def open_versions(history: DataFrame) -> DataFrame:
