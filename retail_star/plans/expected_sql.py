@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the warehouse queries return.
+"""DuckDB SQL stating what the warehouse queries return.
 
 Each constant is a complete query over the landed tables registered as views
 under their own names (``landing_files``, ``customer_feed``, ``product_feed``,

@@ -1,4 +1,4 @@
-"""Compare a Spark result with the reference SQL run in DuckDB over the same tables."""
+"""Compare a Spark result with its expected SQL run in DuckDB over the same tables."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Queries without reference SQL, checked against brute force or their error bounds.
+"""Queries without expected SQL, checked against brute force or their error bounds.
 
 Names and e-mail addresses below are made up for the tests.
 """
