@@ -327,3 +327,26 @@ def customer_identity_resolution(spark: SparkSession, folder: str) -> DataFrame:
 def product_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.demand_forecast(_pit(spark, folder))
 
+
+
+# -- further analyses ----------------------------------------------------------
+
+def feed_rejection_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Files received and rejected per feed and arrival month, by rule."""
+    return analytics.feed_rejection_summary(_wh(spark, folder).catalog)
+
+
+def dimension_version_churn(spark: SparkSession, folder: str) -> DataFrame:
+    """Versions written per dimension and month, against the real changes among them."""
+    w = _wh(spark, folder)
+    parts = [analytics.version_churn(w.history_table(feed), w.history_table(feed, True), name)
+             for feed, name in (("Customers", "customer"), ("Products", "product"),
+                                ("Stores", "store"))]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def customer_lifetime_value(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue and orders per person, merging customer ids that share an e-mail."""
+    w = _wh(spark, folder)
+    identities = analytics.resolve_customer_identities(w.landing.feed("Customers"))
+    return analytics.person_lifetime_value(w.point_in_time_fact(), identities)

@@ -173,3 +173,48 @@ def demand_forecast(star: DataFrame, history_months: int = 12) -> DataFrame:
     )
 
 
+
+
+def feed_rejection_summary(catalog: DataFrame) -> DataFrame:
+    """Per feed and arrival month: files received, files rejected and why, rows set aside."""
+    known = catalog.filter("known")
+    rejected = ~F.col("passed")
+    return known.groupBy("feed", year_month(F.col("arrived_at")).alias("year_month")).agg(
+        F.count(F.lit(1)).alias("files"),
+        F.count_if(rejected).alias("rejected"),
+        F.count_if(F.col("rule") == "non_empty").alias("empty_files"),
+        F.count_if(F.col("rule") == "not_null").alias("null_files"),
+        F.count_if(F.col("rule") == "unique_key").alias("duplicate_key_files"),
+        F.coalesce(F.sum(F.when(rejected, F.col("row_count"))), F.lit(0)).cast("long")
+         .alias("rows_rejected"))
+
+
+def version_churn(as_loaded: DataFrame, changed_only: DataFrame, dimension: str) -> DataFrame:
+    """Per month of start_date: versions the plain load writes, how many are real
+    changes, and the unchanged re-sends that change detection would skip."""
+    month = year_month(F.col("start_date")).alias("year_month")
+    written = as_loaded.groupBy(month).agg(F.count(F.lit(1)).alias("versions"))
+    changes = changed_only.groupBy(month).agg(F.count(F.lit(1)).alias("changes"))
+    out = written.join(changes, "year_month", "left").withColumn(
+        "changes", F.coalesce(F.col("changes"), F.lit(0)).cast("long"))
+    return out.select(F.lit(dimension).alias("dimension"), "year_month", "versions", "changes",
+                      (F.col("versions") - F.col("changes")).alias("unchanged_resends"))
+
+
+def person_lifetime_value(star: DataFrame, identities: DataFrame) -> DataFrame:
+    """Revenue, orders and first/last order date per resolved person.
+
+    ``identities`` maps customerid to person_id (customer ids linked through
+    shared e-mail addresses); a customer id without a mapping is its own person.
+    """
+    lines = star.select(F.col("customer_customerid").alias("customerid"), "orderid", "total",
+                        "orderdate")
+    ids = identities.select("customerid", "person_id")
+    mapped = lines.join(ids, "customerid", "left").withColumn(
+        "person_id", F.coalesce(F.col("person_id"), F.col("customerid")))
+    return mapped.groupBy("person_id").agg(
+        F.count_distinct("customerid").alias("customer_ids"),
+        F.sum("total").cast("decimal(28,2)").alias("revenue"),
+        F.count_distinct("orderid").alias("orders"),
+        F.min("orderdate").alias("first_order"),
+        F.max("orderdate").alias("last_order"))

@@ -550,6 +550,31 @@ SELECT file_path, original_path FROM (
   FROM fc a) WHERE original_path IS NOT NULL"""
 
 
+#: Files received and rejected per feed and arrival month.
+FEED_REJECTION_SUMMARY = _GATE + """
+SELECT feed, strftime(arrived_at, '%Y-%m') AS year_month, count(*) AS files,
+       count(*) FILTER (WHERE NOT passed) AS rejected,
+       count(*) FILTER (WHERE rule = 'non_empty') AS empty_files,
+       count(*) FILTER (WHERE rule = 'not_null') AS null_files,
+       count(*) FILTER (WHERE rule = 'unique_key') AS duplicate_key_files,
+       coalesce(sum(row_count) FILTER (WHERE NOT passed), 0) AS rows_rejected
+FROM gate WHERE known GROUP BY ALL"""
+
+
+def _churn_sql(spec, name) -> str:
+    return f"""
+SELECT '{name}' AS dimension, v.ym AS year_month, v.n AS versions, coalesce(c.n, 0) AS changes,
+       v.n - coalesce(c.n, 0) AS unchanged_resends
+FROM (SELECT strftime(start_date, '%Y-%m') AS ym, count(*) AS n FROM {spec.dimension} GROUP BY 1) v
+LEFT JOIN (SELECT strftime(start_date, '%Y-%m') AS ym, count(*) AS n FROM {spec.dimension}_chg
+           GROUP BY 1) c ON c.ym = v.ym"""
+
+
+#: Versions written per dimension and month against the real changes among them.
+DIMENSION_VERSION_CHURN = _with(*BASE, *HISTORIES, *HISTORIES_CHANGED) + "\nUNION ALL\n".join(
+    _churn_sql(s, n) for s, n in ((CUSTOMERS, "customer"), (PRODUCTS, "product"), (STORES, "store")))
+
+
 #: Queries that read the gate-checked feeds, keyed by the name they are registered under.
 BY_NAME = {
     "feed_validation_gate": FEED_VALIDATION_GATE,
@@ -613,4 +638,6 @@ BY_NAME = {
     "star_bootstrap": BOOTSTRAP_FACT,
     "csv_feed_load": ORDER_FEED_ROWS,
     "resent_files": RESENT_FILES,
+    "feed_rejection_summary": FEED_REJECTION_SUMMARY,
+    "dimension_version_churn": DIMENSION_VERSION_CHURN,
 }

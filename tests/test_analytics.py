@@ -121,3 +121,21 @@ def test_demand_forecast_on_landed_data(spark, data_root):
     out = jobs.product_demand_forecast(spark, folder)
     assert out.filter(F.col("forecast_units") < 0).count() == 0
     assert out.select("productid").distinct().count() == out.count()
+
+
+def test_lifetime_value_matches_brute_force(spark, data_root):
+    from retail_star.plans.warehouse import Warehouse
+    folder = os.path.join(data_root, "sf0.001")
+    star = Warehouse.from_folder(spark, folder).point_in_time_fact().select(
+        "customer_customerid", "orderid", "total", "orderdate").toPandas()
+    rows = duckdb.sql(f"SELECT customerid, email FROM '{folder}/customer_feed.parquet'").fetchall()
+    person = brute_identities(rows)
+    star["person"] = [person.get(c, (c, 1))[0] for c in star["customer_customerid"]]
+    want = {}
+    for p, g in star.groupby("person"):
+        want[p] = (g["customer_customerid"].nunique(), sum(x for x in g["total"] if x is not None),
+                   g["orderid"].nunique(), g["orderdate"].min(), g["orderdate"].max())
+    got = {r["person_id"]: (r["customer_ids"], r["revenue"], r["orders"], r["first_order"],
+                            r["last_order"])
+           for r in jobs.customer_lifetime_value(spark, folder).collect()}
+    assert got == want
