@@ -66,7 +66,13 @@ def gate_findings(files: DataFrame, landing) -> DataFrame:
 
     Columns: file_path, feed, row_count, passed, rule, column_name, violations.
     """
-    parts = [_gate_for(file_stats(landing.feed(s.feed), s), s) for s in FEEDS]
+    parts = []
+    for s in FEEDS:
+        # Only the rows of the files being checked are aggregated, so a load of a
+        # few new files does not scan-aggregate everything that landed before.
+        mine = files.filter(F.col("feed") == s.feed).select(F.col("file_path").alias("source_file"))
+        rows = landing.feed(s.feed).join(mine, "source_file", "left_semi")
+        parts.append(_gate_for(file_stats(rows, s), s))
     stats = reduce(DataFrame.unionByName, parts)
     joined = files.select("file_path", "feed").join(stats, ["file_path", "feed"], "left")
     rows = F.coalesce(F.col("row_count"), F.lit(0)).cast("long")

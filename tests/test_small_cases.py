@@ -219,3 +219,30 @@ def test_line_total_is_null_when_a_factor_is(spark, star_landing):
                                "q int, p decimal(18,2)")
     got = [r[0] for r in df.select(line_total(F.col("q"), F.col("p"))).collect()]
     assert got == [None, None, D("7.50")]
+
+
+def test_csv_landing_reads_only_named_files(spark, tmp_path):
+    from retail_star.sources.csv_feeds import read_landing_csv
+    root = tmp_path / "landing"
+    (root / "Orders").mkdir(parents=True)
+    (root / "OrderDetails").mkdir(parents=True)
+    # Header names differ from the schema; binding is by position.
+    (root / "Orders" / "o1.csv").write_text(
+        "OrderID,CustomerID,StoreID,OrderDate,TotalPrice,LastModified\n"
+        '1,7,3,2023-01-05,10.50,"4/1/2023 0:00"\n2,,3,2023-01-06,11.00,x  \n')
+    (root / "Orders" / "o2.csv").write_text(
+        "OrderID,CustomerID,StoreID,OrderDate,TotalPrice,LastModified\n9,9,9,2023-01-07,1.00,y\n")
+    (root / "OrderDetails" / "d1.csv").write_text(
+        "OrderID,ProductID,Quantity,UnitPrice,LastModified\n1,5,2,5.25,z\n")
+    files = spark.createDataFrame(
+        [("Orders/o1.csv", ts(1)), ("OrderDetails/d1.csv", ts(2))],
+        "file_path string, arrived_at timestamp")
+    landing = read_landing_csv(spark, str(root), files)
+    orders = sorted(tuple(r) for r in landing.feed("Orders").collect())
+    assert orders == [(1, 7, 3, dt.date(2023, 1, 5), D("10.50"), "4/1/2023 0:00", "Orders/o1.csv"),
+                      (2, None, 3, dt.date(2023, 1, 6), D("11.00"), "x  ", "Orders/o1.csv")]
+    assert [tuple(r) for r in landing.feed("OrderDetails").collect()] == \
+        [(1, 5, 2, D("5.25"), "z", "OrderDetails/d1.csv")]
+    assert landing.feed("Customers").count() == 0
+    cat = {r["file_path"]: r["passed"] for r in file_catalog(landing).collect()}
+    assert cat == {"Orders/o1.csv": False, "OrderDetails/d1.csv": True}
