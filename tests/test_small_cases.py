@@ -246,3 +246,19 @@ def test_csv_landing_reads_only_named_files(spark, tmp_path):
     assert landing.feed("Customers").count() == 0
     cat = {r["file_path"]: r["passed"] for r in file_catalog(landing).collect()}
     assert cat == {"Orders/o1.csv": False, "OrderDetails/d1.csv": True}
+
+
+def test_malformed_csv_rows_are_reported(spark, tmp_path):
+    from retail_star.sources.csv_feeds import malformed_csv_rows
+    root = tmp_path / "landing"
+    (root / "Stores").mkdir(parents=True)
+    # Made-up store rows: one good, one with a text zip code, one short, one long.
+    (root / "Stores" / "s.csv").write_text(
+        "StoreID,StoreName,Address,City,State,ZipCode,LastModified\n"
+        "1,Store A,1 Main St,Ada,OH,43001,x\n"
+        "2,Store B,2 Main St,Ada,OH,ABCDE,x\n"
+        "3,Store C,3 Main St\n"
+        "4,Store D,4 Main St,Ada,OH,43004,x,extra\n")
+    got = sorted((r["source_file"], r["line"].split(",")[0])
+                 for r in malformed_csv_rows(spark, str(root), "Stores").collect())
+    assert got == [("Stores/s.csv", "2"), ("Stores/s.csv", "3"), ("Stores/s.csv", "4")]
