@@ -139,3 +139,25 @@ def test_lifetime_value_matches_brute_force(spark, data_root):
                             r["last_order"])
            for r in jobs.customer_lifetime_value(spark, folder).collect()}
     assert got == want
+
+
+def test_demand_forecast_matches_least_squares(spark, data_root):
+    import numpy as np
+    from retail_star.plans.warehouse import Warehouse
+    folder = os.path.join(data_root, "sf0.001")
+    star = Warehouse.from_folder(spark, folder).point_in_time_fact().select(
+        "product_productid", "orderdate", "quantity").toPandas()
+    star["m"] = [d.year * 12 + d.month - 1 for d in star["orderdate"]]
+    last = star["m"].max()
+    got = {r["productid"]: r for r in jobs.product_demand_forecast(spark, folder).collect()}
+    recent = star[star["m"] > last - 12]
+    assert set(got) == set(recent["product_productid"])
+    for pid, g in recent.groupby("product_productid"):
+        units = np.zeros(12)
+        for m, q in zip(g["m"], g["quantity"]):
+            if q is not None and not np.isnan(q):
+                units[m - (last - 11)] += q
+        slope, intercept = np.polyfit(np.arange(1, 13), units, 1)
+        assert got[pid]["forecast_units"] == pytest.approx(max(intercept + slope * 13, 0.0),
+                                                           abs=1e-6)
+        assert got[pid]["moving_average"] == pytest.approx(units.mean())
