@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from retail_star.operators.files import passing_files, rows_of_files
 from retail_star.operators.sequence import with_neighbours, with_sequence
+from retail_star.functions.update import update_where
 from retail_star.session import materialize
 from retail_star.specs import OPEN_END_DATE, FeedSpec
 
@@ -98,6 +99,33 @@ def dimension_history(catalog: DataFrame, feed_rows: DataFrame, spec: FeedSpec,
     return with_validity(materialize(number_versions(rows, spec), "versions"), spec)
 
 
+def expire(dimension: DataFrame, batch: DataFrame, spec: FeedSpec, effective_date) -> DataFrame:
+    """Close the open versions of keys present in ``batch``: end_date becomes the
+    effective date and active false.  "Open" means end_date is the open-ended date.
+
+    This is the step a physically stored type-2 table takes before inserting the
+    batch's rows as new versions (see ``insert_versions``); the derived form in
+    ``with_validity`` computes the same end dates for all files at once.
+    """
+    keys = batch.select(F.col(spec.key).alias("_exp_key")).distinct()
+    flagged = dimension.join(keys, dimension[spec.key] == keys["_exp_key"], "left")
+    when_open = (F.col("end_date") == open_end()) & F.col("_exp_key").isNotNull()
+    closed = update_where(flagged, when_open,
+                          {"end_date": F.lit(effective_date).cast("date"), "active": F.lit(False)})
+    return closed.drop("_exp_key")
+
+
+def insert_versions(dimension: DataFrame, batch: DataFrame, spec: FeedSpec, effective_date,
+                    first_skey: int) -> DataFrame:
+    """Append every batch row as an open version with surrogate keys from ``first_skey``."""
+    rows = batch.select(*spec.staged).withColumn("file_seq", F.lit(0).cast("long"))
+    numbered = with_sequence(rows, [spec.key], spec.skey, start=first_skey).drop("file_seq")
+    new = numbered.select(*history_columns(spec)[:len(spec.staged) + 1]).withColumns({
+        "active": F.lit(True), "start_date": F.lit(effective_date).cast("date"),
+        "end_date": open_end()})
+    return dimension.select(*history_columns(spec)).unionByName(new.select(*history_columns(spec)))
+
+
 def open_versions(history: DataFrame) -> DataFrame:
     return history.filter(F.col("active"))
 

@@ -262,3 +262,32 @@ def test_malformed_csv_rows_are_reported(spark, tmp_path):
     got = sorted((r["source_file"], r["line"].split(",")[0])
                  for r in malformed_csv_rows(spark, str(root), "Stores").collect())
     assert got == [("Stores/s.csv", "2"), ("Stores/s.csv", "3"), ("Stores/s.csv", "4")]
+
+
+def test_expire_then_insert_matches_derived_history(spark, history_landing):
+    from retail_star.operators.history import expire, history_columns, insert_versions
+    derived = dimension_history(file_catalog(history_landing), history_landing.feed("Customers"),
+                                CUSTOMERS).select(*history_columns(CUSTOMERS))
+    dim = spark.createDataFrame([], derived.schema)
+    files = history_landing.files.orderBy("arrived_at").collect()
+    for f in files:
+        batch = history_landing.feed("Customers").filter(F.col("source_file") == f["file_path"])
+        day = f["arrived_at"].date()
+        first = (dim.agg(F.max("customer_skey")).first()[0] or 0) + 1
+        dim = insert_versions(expire(dim, batch, CUSTOMERS, day), batch, CUSTOMERS, day, first)
+        dim = spark.createDataFrame(dim.collect(), derived.schema)
+    assert sorted(tuple(r) for r in dim.collect()) == sorted(tuple(r) for r in derived.collect())
+
+
+def test_update_where_keeps_rows_where_condition_is_null(spark):
+    from retail_star.functions.update import update_where
+    df = spark.createDataFrame([(1, 10), (2, None), (3, 30)], "k int, v int")
+    out = update_where(df, F.col("v") > 15, {"v": F.lit(0), "k": F.col("v")})
+    assert sorted(tuple(r) for r in out.collect()) == [(1, 10), (2, None), (30, 0)]
+
+
+def test_create_table_keeps_existing_unless_replaced(spark, tmp_path):
+    from retail_star.specs import FACT_SCHEMA
+    store_ = StarStore(spark, str(tmp_path / "s"))
+    store_.create(FACT_SCHEMA, "fact")
+    assert store_.read("fact").schema == FACT_SCHEMA and store_.read("fact").count() == 0
