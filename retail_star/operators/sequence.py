@@ -24,9 +24,11 @@ from pyspark.sql import functions as F
 
 MAX_BUCKETS = 1024
 SAMPLE_PER_BUCKET = 64
+#: Rows per bucket below which more buckets only add tasks.
+MIN_ROWS_PER_BUCKET = 100_000
 
 
-def _buckets(df: DataFrame, buckets: int | None) -> int:
+def _bucket_limit(df: DataFrame, buckets: int | None) -> int:
     n = buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return max(1, min(n, MAX_BUCKETS))
 
@@ -35,23 +37,26 @@ def _cols(cols) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
 
 
-def _bucket_of(df: DataFrame, order: list[Column], n: int) -> Column | None:
+def _bucket_of(df: DataFrame, order: list[Column], limit: int, fixed: bool) -> Column | None:
     """A bucket number that grows with the row's position in ``order``.
 
-    Up to ``n - 1`` bounds are taken from a random sample of the order keys
-    (a count, then a bounded sample), sorted by Spark, and fixed as literals; a row's bucket is
-    the number of bounds below its key, found by binary search.  Because the
-    bucket depends only on the row's own values, every recomputation of the
-    plan puts a row in the same bucket.  Returns None when one bucket suffices
-    (at most ``SAMPLE_PER_BUCKET`` rows, or a single bucket requested).
+    The rows are counted first.  Unless ``fixed``, the number of buckets follows
+    the count (about ``MIN_ROWS_PER_BUCKET`` rows each, at most ``limit``), so a
+    counted-small input is handled in one ordered pass and returns None.
+    Otherwise up to ``n - 1`` bounds are taken from a Bernoulli sample of the
+    order keys of bounded size, sorted by Spark, and fixed as literals; a row's
+    bucket is the number of bounds below its key, found by binary search.
+    Because the bucket depends only on the row's own values, every
+    recomputation of the plan puts a row in the same bucket.
     """
     names = [f"_bk{i}" for i in range(len(order))]
     keys = df.select(*[c.alias(nm) for c, nm in zip(order, names)])
     types = [keys.schema[nm].dataType for nm in names]
-    if n <= 1:
+    if limit <= 1:
         return None
     total = keys.count()
-    if total <= SAMPLE_PER_BUCKET:
+    n = limit if fixed else min(limit, -(-total // MIN_ROWS_PER_BUCKET))
+    if n <= 1 or total <= SAMPLE_PER_BUCKET:
         return None
     # A Bernoulli sample of about n * SAMPLE_PER_BUCKET keys: each task keeps only
     # its share, so nothing funnels through one partition; Spark sorts the sample.
@@ -81,13 +86,14 @@ def running_total(df: DataFrame, order_cols, value: Column, out: str,
     """Add ``out``, the inclusive running sum (or max) of ``value`` in ``order_cols`` order.
 
     ``order_cols`` must order the rows totally for the result to be repeatable.
+    ``buckets`` fixes the number of buckets; by default it follows the row count.
     """
     order = _cols(order_cols)
     agg = {"sum": F.sum, "max": F.max}[how]
-    bucket = _bucket_of(df, order, _buckets(df, buckets))
+    bucket = _bucket_of(df, order, _bucket_limit(df, buckets), fixed=buckets is not None)
     valued = df.withColumn("_rt_value", value)
     if bucket is None:
-        # Few rows: one ordered pass, no carry needed.
+        # Counted small: one ordered pass, no carry needed.
         whole = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
         return valued.withColumn(out, agg("_rt_value").over(whole)).drop("_rt_value")
     keyed = valued.withColumn("_rt_bucket", bucket)

@@ -15,7 +15,7 @@ def _data(spark):
 
 def test_sequence_matches_row_number(spark):
     df = _data(spark)
-    got = with_sequence(df, ["g", "o"], "seq", start=5)
+    got = with_sequence(df, ["g", "o"], "seq", start=5, buckets=8)
     ref = df.withColumn("rn", F.row_number().over(Window.orderBy("g", "o")) + 4)
     assert got.join(ref, ["g", "o"]).filter("seq != rn").count() == 0
     assert got.count() == 3000
@@ -31,7 +31,7 @@ def test_running_max_matches_window(spark):
 
 def test_neighbours_match_lead_and_lag(spark):
     df = _data(spark)
-    got = with_neighbours(df, ["g"], ["o"], ["o"], ("next", "prev"))
+    got = with_neighbours(df, ["g"], ["o"], ["o"], ("next", "prev"), buckets=6)
     w = Window.partitionBy("g").orderBy("o")
     ref = df.withColumn("ld", F.lead("o").over(w)).withColumn("lg", F.lag("o").over(w))
     bad = got.join(ref, ["g", "o"]).filter(
@@ -49,7 +49,13 @@ def test_sequence_with_pruned_payload_columns(spark):
     # Extra columns that only one branch of the plan reads must not change the numbering.
     df = _data(spark).withColumn("payload", F.concat(F.lit("p"), F.col("o").cast("string")))
     df = df.repartition(5)
-    got = with_sequence(df, ["g", "o"], "seq").select("g", "o", "payload", "seq")
+    got = with_sequence(df, ["g", "o"], "seq", buckets=8).select("g", "o", "payload", "seq")
     ref = df.withColumn("rn", F.row_number().over(Window.orderBy("g", "o")))
     assert got.join(ref, ["g", "o", "payload"]).filter("seq != rn").count() == 0
     assert got.select("seq").distinct().count() == 3000
+
+
+def test_sequence_default_buckets_follow_size(spark):
+    df = _data(spark)
+    got = with_sequence(df, ["g", "o"], "seq")
+    assert sorted(r["seq"] for r in got.collect()) == list(range(1, 3001))
