@@ -91,9 +91,15 @@ def quarantine_rejected_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def resent_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Files repeating an earlier file of their folder row for row."""
     return quality.resent_files(read_landing(spark, folder))
 
 
+def resent_files_ignoring_lastmodified(spark: SparkSession, folder: str) -> DataFrame:
+    """Files repeating an earlier file of their folder except for the lastmodified stamps."""
+    return quality.resent_files(read_landing(spark, folder), ignore=("lastmodified",))
+
+
 # -- staging and landing ---------------------------------------------------
 
 def stage_orders(spark: SparkSession, folder: str) -> DataFrame:

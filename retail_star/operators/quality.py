@@ -268,16 +268,23 @@ def lines_before_order(catalog: DataFrame, landing) -> DataFrame:
                           "line_arrived_at", "first_header_at"))
 
 
-def _row_digest(spec: FeedSpec):
+def _content_columns(spec: FeedSpec, ignore) -> list:
+    return [c for c in spec.columns if c not in ignore]
+
+
+def _row_digest(spec: FeedSpec, ignore=()):
     """Two independent 64-bit digests of a row's columns (nulls distinguished)."""
-    payload = F.to_json(F.struct(*[F.col(c) for c in spec.columns]))
+    payload = F.to_json(F.struct(*[F.col(c) for c in _content_columns(spec, ignore)]))
     return (F.xxhash64(F.lit(spec.feed), payload),
             F.xxhash64(F.lit("salt"), payload, F.lit(spec.feed)))
 
 
-def resent_files(landing) -> DataFrame:
+def resent_files(landing, ignore=()) -> DataFrame:
     """Non-empty files whose bag of rows equals that of an earlier file in the same folder.
 
+    ``ignore`` names columns left out of the comparison (``lastmodified``, say,
+    which a re-send may stamp anew).
+
     Each file's content is summarised by its row count and two sums of 64-bit row
     digests (order-independent, repeats counted); files with equal summaries in
     the same folder are then confirmed row bag for row bag.
@@ -288,13 +295,14 @@ def resent_files(landing) -> DataFrame:
     sigs, bags = [], []
     for spec in FEEDS:
         rows = landing.feed(spec.feed)
-        h1, h2 = _row_digest(spec)
+        h1, h2 = _row_digest(spec, ignore)
         sigs.append(rows.groupBy("source_file").agg(
             F.count(F.lit(1)).alias("n"),
             F.sum(h1.cast("decimal(38,0)")).alias("s1"),
             F.sum(h2.cast("decimal(38,0)")).alias("s2"))
             .withColumn("table", F.lit(spec.table)))
-        bags.append(rows.groupBy("source_file", F.to_json(F.struct(*spec.columns)).alias("row"))
+        content = _content_columns(spec, ignore)
+        bags.append(rows.groupBy("source_file", F.to_json(F.struct(*content)).alias("row"))
                         .agg(F.count(F.lit(1)).alias("times"))
                         .withColumn("table", F.lit(spec.table)))
     sig = reduce(DataFrame.unionByName, sigs).withColumnRenamed("source_file", "file_path")

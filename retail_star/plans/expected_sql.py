@@ -528,8 +528,8 @@ ORDER_FEED_ROWS = """
 SELECT orderid, customerid, storeid, orderdate, totalprice, lastmodified, source_file FROM order_feed"""
 
 
-def _content_sql(spec) -> str:
-    cols = ", ".join(f"{c} := {c}" for c in spec.columns)
+def _content_sql(spec, ignore=()) -> str:
+    cols = ", ".join(f"{c} := {c}" for c in spec.columns if c not in ignore)
     return f"""
   SELECT '{spec.table}' AS t, source_file, count(*) AS n,
          string_agg(r, chr(10) ORDER BY r) AS content
@@ -537,9 +537,9 @@ def _content_sql(spec) -> str:
   GROUP BY source_file"""
 
 
-#: Files whose rows repeat an earlier file of the same folder exactly.
-RESENT_FILES = _with(_FILES, "content AS (" + " UNION ALL ".join(_content_sql(s) for s in FEEDS)
-                     + ")", """
+def _resent_sql(ignore=()) -> str:
+    content = " UNION ALL ".join(_content_sql(s, ignore) for s in FEEDS)
+    return _with(_FILES, "content AS (" + content + ")", """
 fc AS (SELECT f.file_path, f.feed AS folder, f.file_seq, c.t, c.content
        FROM files f JOIN content c ON c.source_file = f.file_path)""") + """
 SELECT file_path, original_path FROM (
@@ -550,6 +550,13 @@ SELECT file_path, original_path FROM (
   FROM fc a) WHERE original_path IS NOT NULL"""
 
 
+#: Files whose rows repeat an earlier file of the same folder exactly.
+RESENT_FILES = _resent_sql()
+
+#: The same, comparing rows without their lastmodified stamps.
+RESENT_FILES_IGNORING_LASTMODIFIED = _resent_sql(("lastmodified",))
+
+
 #: Files received and rejected per feed and arrival month.
 FEED_REJECTION_SUMMARY = _GATE + """
 SELECT feed, strftime(arrived_at, '%Y-%m') AS year_month, count(*) AS files,
@@ -638,6 +645,7 @@ BY_NAME = {
     "star_bootstrap": BOOTSTRAP_FACT,
     "csv_feed_load": ORDER_FEED_ROWS,
     "resent_files": RESENT_FILES,
+    "resent_files_ignoring_lastmodified": RESENT_FILES_IGNORING_LASTMODIFIED,
     "feed_rejection_summary": FEED_REJECTION_SUMMARY,
     "dimension_version_churn": DIMENSION_VERSION_CHURN,
 }

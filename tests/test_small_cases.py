@@ -291,3 +291,22 @@ def test_create_table_keeps_existing_unless_replaced(spark, tmp_path):
     store_ = StarStore(spark, str(tmp_path / "s"))
     store_.create(FACT_SCHEMA, "fact")
     assert store_.read("fact").schema == FACT_SCHEMA and store_.read("fact").count() == 0
+
+
+def test_resent_files_compare_bags(spark):
+    from retail_star.operators.quality import resent_files
+    files = [("landing/Stores/a.csv", ts(1)), ("landing/Stores/b.csv", ts(2)),
+             ("landing/Stores/c.csv", ts(3)), ("landing/Stores/d.csv", ts(4)),
+             ("landing/Other/e.csv", ts(5))]
+    rows = {"Stores": [
+        store(1, "landing/Stores/a.csv"), store(2, "landing/Stores/a.csv"),
+        store(2, "landing/Stores/b.csv"), store(1, "landing/Stores/b.csv"),   # same bag, reordered
+        store(1, "landing/Stores/c.csv"), store(1, "landing/Stores/c.csv"),
+        store(2, "landing/Stores/c.csv"),                                      # 1 repeated: differs
+        store(1, "landing/Stores/d.csv"), store(2, "landing/Stores/d.csv"),   # same as a again
+        store(1, "landing/Other/e.csv"), store(2, "landing/Other/e.csv"),     # other folder
+    ]}
+    landing = landing_of(spark, files, **rows)
+    got = sorted(tuple(r) for r in resent_files(landing).collect())
+    assert got == [("landing/Stores/b.csv", "landing/Stores/a.csv"),
+                   ("landing/Stores/d.csv", "landing/Stores/a.csv")]
