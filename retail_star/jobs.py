@@ -331,9 +331,15 @@ def customer_identity_resolution(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def product_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Next month's units per product from a least-squares trend of its monthly sales."""
     return analytics.demand_forecast(_pit(spark, folder))
 
 
+def product_demand_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """The forecast method scored on the data's last month, held out."""
+    return analytics.demand_backtest(_pit(spark, folder))
+
+
 
 # -- further analyses ----------------------------------------------------------
 

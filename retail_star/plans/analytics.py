@@ -138,23 +138,20 @@ def resolve_customer_identities(customer_rows: DataFrame) -> DataFrame:
                                               "group_size")
 
 
-def demand_forecast(star: DataFrame, history_months: int = 12) -> DataFrame:
-    """Forecast next month's units per product from its monthly sales.
-
-    For each product the monthly units over the last ``history_months`` months of
-    the data (months without sales count as zero) are fitted with a
-    least-squares line; the forecast is that line one month ahead, floored at
-    zero, next to the plain moving average for comparison.  Everything is
-    computed with grouped sums, so one product's history never leaves its group.
-    """
+def _monthly_units(star: DataFrame) -> DataFrame:
     monthly = star.groupBy(F.col("product_productid").alias("productid"),
                            F.trunc("orderdate", "month").alias("month")).agg(
         F.sum("quantity").cast("double").alias("units"))
-    monthly = monthly.withColumn("m", F.year("month") * 12 + F.month("month") - 1)
-    last = monthly.agg(F.max("m")).first()[0]
-    if last is None:
-        last = 0
-    recent = monthly.filter(F.col("m") > F.lit(last - history_months))
+    return monthly.withColumn("m", F.year("month") * 12 + F.month("month") - 1)
+
+
+def _month_label(m: int) -> str:
+    return f"{m // 12:04d}-{m % 12 + 1:02d}"
+
+
+def _trend_forecast(monthly: DataFrame, last: int, history_months: int) -> DataFrame:
+    """Least-squares line over the months (last - history_months, last], one month ahead."""
+    recent = monthly.filter((F.col("m") > F.lit(last - history_months)) & (F.col("m") <= last))
     x = (F.col("m") - F.lit(last - history_months)).cast("double")
     n = float(history_months)
     sums = recent.groupBy("productid").agg(
@@ -164,15 +161,49 @@ def demand_forecast(star: DataFrame, history_months: int = 12) -> DataFrame:
     slope = (F.lit(n) * F.col("sxy") - F.lit(sx) * F.col("sy")) / F.lit(n * sxx - sx * sx)
     intercept = (F.col("sy") - slope * F.lit(sx)) / F.lit(n)
     ahead = intercept + slope * F.lit(n + 1)
-    nxt = last + 1
     return sums.select(
         "productid",
-        F.lit(f"{nxt // 12:04d}-{nxt % 12 + 1:02d}").alias("forecast_month"),
+        F.lit(_month_label(last + 1)).alias("forecast_month"),
         (F.col("sy") / F.lit(n)).alias("moving_average"),
         F.greatest(ahead, F.lit(0.0)).alias("forecast_units"),
     )
 
 
+def demand_forecast(star: DataFrame, history_months: int = 12) -> DataFrame:
+    """Forecast next month's units per product from its monthly sales.
+
+    For each product the monthly units over the last ``history_months`` months of
+    the data (months without sales count as zero) are fitted with a
+    least-squares line; the forecast is that line one month ahead, floored at
+    zero, next to the plain moving average for comparison.  Everything is
+    computed with grouped sums, so one product's history never leaves its group.
+    """
+    monthly = _monthly_units(star)
+    last = monthly.agg(F.max("m")).first()[0]
+    if last is None:
+        last = 0
+    return _trend_forecast(monthly, last, history_months)
+
+
+def demand_backtest(star: DataFrame, history_months: int = 12) -> DataFrame:
+    """Held-out check of ``demand_forecast``: the data's last month is forecast from
+    the ``history_months`` before it and set beside what was actually sold.
+
+    One row per product with sales in those months or in the held-out month.
+    """
+    monthly = _monthly_units(star)
+    last = monthly.agg(F.max("m")).first()[0]
+    if last is None:
+        last = 0
+    predicted = _trend_forecast(monthly, last - 1, history_months)
+    actual = monthly.filter(F.col("m") == last).select("productid",
+                                                         F.col("units").alias("actual_units"))
+    both = predicted.join(actual, "productid", "full_outer")
+    forecast = F.coalesce(F.col("forecast_units"), F.lit(0.0))
+    sold = F.coalesce(F.col("actual_units"), F.lit(0.0))
+    return both.select("productid", F.lit(_month_label(last)).alias("forecast_month"),
+                       forecast.alias("forecast_units"), sold.alias("actual_units"),
+                       F.abs(forecast - sold).alias("abs_error"))
 
 
 def feed_rejection_summary(catalog: DataFrame) -> DataFrame:

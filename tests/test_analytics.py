@@ -161,3 +161,20 @@ def test_demand_forecast_matches_least_squares(spark, data_root):
         assert got[pid]["forecast_units"] == pytest.approx(max(intercept + slope * 13, 0.0),
                                                            abs=1e-6)
         assert got[pid]["moving_average"] == pytest.approx(units.mean())
+
+
+def test_demand_backtest_scores_held_out_month(spark):
+    from retail_star.plans.analytics import demand_backtest
+    rows = []
+    for m in range(1, 14):
+        d = dt.date(2024, m, 15) if m <= 12 else dt.date(2025, 1, 15)
+        rows += [(1, d, 10), (2, d, m)]
+    rows.append((3, dt.date(2025, 1, 3), 4))      # sold only in the held-out month
+    star = spark.createDataFrame(rows, "product_productid long, orderdate date, quantity int")
+    got = {r["productid"]: r for r in demand_backtest(star).collect()}
+    assert got[1]["forecast_month"] == "2025-01"
+    assert (got[1]["forecast_units"], got[1]["actual_units"], got[1]["abs_error"]) == \
+        pytest.approx((10.0, 10.0, 0.0))
+    assert (got[2]["forecast_units"], got[2]["actual_units"]) == pytest.approx((13.0, 13.0))
+    assert (got[3]["forecast_units"], got[3]["actual_units"], got[3]["abs_error"]) == \
+        pytest.approx((0.0, 4.0, 4.0))
