@@ -45,14 +45,13 @@ def source_targets(sources: DataFrame, weights: tuple[float, ...], max_repeat: f
                     F.least("cap", F.coalesce(F.col("level") * F.col("weight"), F.col("cap"))).alias("target")))
 
 
-def draw(seed: Column | int) -> Column:
+def draw(seed: Column) -> Column:
     """A number in [0, 1) that depends on the document's key and the seed alone."""
-    seed = F.lit(seed) if isinstance(seed, int) else seed
     return F.shiftrightunsigned(F.xxhash64("mix_key", seed), 11) / F.lit(float(1 << 53))
 
 
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), max_repeat: float = 3.0,
-                seeds: int = 64, id_col: str = "doc_id", text_col: str = "text",
+                seeds: int = 32, id_col: str = "doc_id", text_col: str = "text",
                 source_col: str = "source") -> DataFrame:
     """How often the mix takes each document.
 
@@ -77,13 +76,12 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), max_rep
 
     same = sizes["source"].eqNullSafe(targets["source"])
     rated = sizes.join(targets, same).drop(targets["source"])
-    extra = [F.sum(F.when(draw(s) < F.col("fraction"), F.col("size")).otherwise(0)).alias(f"s{s}")
-             for s in range(seeds)]
-    off = lambda s: F.struct(F.abs(F.col(f"s{s}") - F.col("fraction") * F.col("source_size")).alias("off"),
-                             F.lit(s).alias("seed"))
-    chosen = materialize(rated.groupBy("source", "source_size", "target", "rate", "fraction").agg(*extra)
-                         .withColumn("seed", F.array_min(F.array(*map(off, range(seeds))))["seed"])
-                         .select("source", "source_size", "target", "rate", "fraction", "seed"), "draws")
+    taken = F.sum(F.when(draw(F.col("seed")) < F.col("fraction"), F.col("size")).otherwise(0))
+    off = F.abs(taken - F.col("fraction") * F.col("source_size"))
+    rates = ["source", "source_size", "target", "rate", "fraction"]
+    chosen = materialize(rated.withColumn("seed", F.explode(F.sequence(F.lit(1), F.lit(seeds))))
+                         .groupBy(*rates, "seed").agg(off.alias("off"))
+                         .groupBy(*rates).agg(F.min_by("seed", F.struct("off", "seed")).alias("seed")), "draws")
     return (sizes.join(chosen, sizes["source"].eqNullSafe(chosen["source"]))
             .select("id", "text_key", "size", "source_size", "target",
                     (F.floor("rate") + (draw(F.col("seed")) < F.col("fraction")).cast("long")).alias("copies")))

@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retail_star.llm.benchmark_overlap import benchmark_overlap as find_overlap
+from retail_star.llm.fingerprints import as_hex, fingerprint, likeness, with_next
 from retail_star.llm.language import fit_language_model, identify_language
 from retail_star.llm.mixing import mix_sources
+from retail_star.llm.near_duplicates import near_duplicates as find_near_duplicates
 from retail_star.llm.quality import fit_quality_model, score_quality, text_statistics
-from retail_star.session import materialize
+from retail_star.llm.repeated_spans import remove_repeats
+from retail_star.llm.token_counts import read_vocabulary, token_count
+from retail_star.llm.warc import read_archives, repeated_payloads, write_archives
+from retail_star.session import materialize, new_work_dir
 
 
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -53,3 +60,67 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
         F.col("id").alias("doc_id"), "n_words", F.size("hits").cast("long").alias("n_hit"),
         F.size("items").cast("long").alias("n_items"), F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         (F.size("hits") > 0).alias("contaminated"), F.size("near").cast("long").alias("n_near"))
+
+
+def text_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of each document before and after an edit that replaces its last third.
+
+    The new ending is the beginning of the document with the next smaller id.
+    """
+    docs = read(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    docs = with_next(docs.withColumn("print", fingerprint(F.col("text"))), ["text", "print"])
+    n = F.char_length("text")
+    tail = F.floor(n / 3).cast("int")
+    edited = docs.select("doc_id", n.cast("long").alias("n_chars"), "print", "next_print", F.concat(
+        F.substring("text", F.lit(1), n - tail), F.substring("next_text", F.lit(1), tail)).alias("edited"))
+    edited = edited.withColumn("edited_print", fingerprint(F.col("edited")))
+    return edited.select(
+        "doc_id", "n_chars", F.sha2(F.encode("edited", "UTF-8"), 256).alias("edited_sha256"),
+        as_hex(F.col("print")).alias("fingerprint"), as_hex(F.col("edited_print")).alias("edited_fingerprint"),
+        likeness(F.col("print"), F.col("edited_print")).alias("near_edited"),
+        likeness(F.col("print"), F.col("next_print")).alias("near_next"))
+
+
+def token_counts(spark: SparkSession, folder: str, model: str = "piece_bpe_32k.model") -> DataFrame:
+    """Tokens of each document under the vocabulary ``model`` in the folder $TOKENIZER_DIR."""
+    vocabulary = read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], model))
+    return read(spark, folder, "documents").select(
+        "doc_id", token_count(F.col("text"), vocabulary).alias("n_tokens"))
+
+
+def page_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages as web archives, storing repeated payloads once, and read them back."""
+    pages = read(spark, folder, "pages").select("page_id", "url", F.encode(
+        F.coalesce("html", F.lit("")), "UTF-8").alias("payload"))
+    sizes = materialize(pages.select("page_id", F.sha2("payload", 256).alias("digest"),
+                                     F.octet_length("payload").alias("payload_bytes")), "payloads")
+    path = new_work_dir(spark, "archives")
+    record_id = lambda c: F.concat(F.lit("urn:page:"), F.col(c).cast("string"))
+    write_archives(pages.join(materialize(repeated_payloads(sizes), "repeats"), "page_id", "left").select(
+        record_id("page_id").alias("record_id"), F.col("url").alias("uri"),
+        F.sha2("payload", 256).alias("digest"), record_id("refers_to").alias("refers_to"), "payload"), path)
+    number = lambda c: F.regexp_extract(c, "-?[0-9]+$", 0).cast("long")
+    found = materialize(read_archives(spark, path).select(
+        number("record_id").alias("page_id"), F.octet_length("payload").cast("long").alias("payload_bytes"),
+        F.sha2("payload", 256).alias("payload_digest"), "record_type",
+        F.when(F.col("refers_to").isNotNull(), number("refers_to")).alias("refers_to")), "records")
+    known = found.where("refers_to is null").select(
+        F.col("page_id").alias("first_id"), F.col("payload_bytes").alias("first_bytes"),
+        F.col("payload_digest").alias("first_digest"))
+    later = F.col("refers_to").isNotNull()
+    return found.join(known, F.col("refers_to") == F.col("first_id"), "left").select(
+        "page_id", F.when(later, F.col("first_bytes")).otherwise(F.col("payload_bytes")).alias("payload_bytes"),
+        F.when(later, F.col("first_digest")).otherwise(F.col("payload_digest")).alias("payload_digest"),
+        "record_type", "refers_to")
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of nearly equal texts that each document belongs to."""
+    return find_near_duplicates(read(spark, folder, "documents")).select(
+        F.col("id").alias("doc_id"), F.col("group").alias("class_id"), F.col("group_size").alias("class_size"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without passages that occur earlier."""
+    return remove_repeats(read(spark, folder, "documents").select("doc_id", "text")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
