@@ -26,7 +26,7 @@ FAMILIES = {
 }
 FAMILY_OF = {code: family for family, codes in FAMILIES.items() for code in codes.split()}
 UNKNOWN = "und"
-N_TRIGRAMS = 1 << 13
+N_TRIGRAMS = 1 << 12
 
 #: ASCII other than letters separates words; A-Z are already lower-cased.
 LETTERS = np.full(256, 32, np.uint64)
@@ -41,7 +41,7 @@ def trigrams(block: Block) -> tuple[np.ndarray, np.ndarray]:
     texts = np.diff(block.bounds) > 0
     before[block.bounds[:-1][texts]] = after[block.bounds[1:][texts] - 1] = 32
     codes = (before << np.uint64(16)) | (letters << np.uint64(8)) | after
-    hashed = ((codes * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(51)).astype(np.int64)
+    hashed = ((codes * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(52)).astype(np.int64)
     inside = letters != 32
     owner = np.repeat(np.arange(block.last - block.first), np.diff(block.bounds))
     return hashed[inside], owner[inside]
@@ -97,7 +97,7 @@ class LanguageModel:
         return names, score
 
 
-def fit_language_model(labelled: DataFrame, per_language: int = 400, id_col: str = "doc_id",
+def fit_language_model(labelled: DataFrame, per_language: int = 200, id_col: str = "doc_id",
                        text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
     """Train on about ``per_language`` texts of each language, chosen by hash.
 
@@ -129,7 +129,7 @@ def fit_language_model(labelled: DataFrame, per_language: int = 400, id_col: str
               .select(F.lower("text"), "lang").mapInArrow(frequencies, "lang string, x binary").toPandas())
     sample = sample.sort_values(["lang", "x"])
     x = np.hstack([np.frombuffer(b"".join(sample.x), np.float32).reshape(-1, N_TRIGRAMS),
-                   np.ones((len(sample), 1), np.float32)]).astype(np.float64)
+                   np.ones((len(sample), 1), np.float32)])
     lang = sample.lang.to_numpy()
     languages: dict[str, list[str]] = {}
     for code in sorted(set(lang)):
