@@ -52,7 +52,7 @@ def build_index(docs: DataFrame, vocabulary: np.ndarray | None = None, gap: int
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         segment = TaskContext.get().partitionId() << 32
         for batch in batches:
-            for block in blocks(batch.column(1), 2 << 20):
+            for block in blocks(batch.column(1), 1 << 20):
                 terms, cuts = word_hashes(block)
                 n_words = np.diff(cuts)
                 firsts = cuts[:-1] + gap * np.arange(len(n_words))

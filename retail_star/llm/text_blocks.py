@@ -25,12 +25,14 @@ class Block:
     bounds: np.ndarray
 
 
-def blocks(column: pa.Array, max_bytes: int = 1 << 20) -> Iterator[Block]:
+def blocks(column: pa.Array, max_bytes: int = 1 << 18) -> Iterator[Block]:
     """Cut a text column into runs of whole texts of about ``max_bytes`` UTF-8 bytes.
 
     A null text counts as empty.  A longer text makes a block of its own.
     """
-    column = pc.fill_null(column.cast(pa.large_binary()), b"")
+    column = column.cast(pa.large_binary())
+    if column.null_count:
+        column = pc.fill_null(column, b"")
     n = len(column)
     _, offsets, data = column.buffers()
     bounds = np.frombuffer(offsets, np.int64)[column.offset:column.offset + n + 1]
@@ -63,7 +65,7 @@ def _powers(base: int, size: int) -> np.ndarray:
 
 def powers(base: int, n: int) -> np.ndarray:
     """base**0 .. base**(n-1) modulo 2**64."""
-    return _powers(base, 1 << max(21, int(n).bit_length()))[:n]
+    return _powers(base, 1 << max(19, int(n).bit_length()))[:n]
 
 
 def prefix_hashes(data: np.ndarray) -> np.ndarray:
