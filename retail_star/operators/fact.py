@@ -30,7 +30,7 @@ from retail_star.functions.dates import date_key
 from retail_star.functions.money import line_total
 from retail_star.operators.files import passing_files, rows_of_files
 from retail_star.operators.history import lookup_intervals
-from retail_star.operators.sequence import running_total
+from retail_star.operators.sequence import running_max
 from retail_star.specs import CUSTOMERS, FACT_COLUMNS, PRODUCTS, STORES, FeedSpec
 
 _PREFIX = {"Customers": "customer_", "Products": "product_", "Stores": "store_"}
@@ -60,7 +60,7 @@ def staged_orders_file(catalog: DataFrame) -> DataFrame:
                            | ((F.col("feed") == "Orders") & F.col("passed")))
     marks = marks.select("file_path", "file_seq", "feed",
                          F.when(F.col("feed") == "Orders", F.col("file_seq")).alias("_orders_seq"))
-    scanned = running_total(marks, ["file_seq"], F.col("_orders_seq"), "staged_seq", how="max")
+    scanned = running_max(marks, ["file_seq"], F.col("_orders_seq"), "staged_seq")
     return scanned.filter(F.col("feed") == "OrderDetails").select(
         "file_path", "file_seq", "staged_seq")
 

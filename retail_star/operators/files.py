@@ -38,15 +38,18 @@ def with_arrival_order(files: DataFrame, start: Column | int = 1) -> DataFrame:
     return with_sequence(files, ["arrived_at", "file_path"], "file_seq", start=start)
 
 
-def file_catalog(landing, start: Column | int = 1) -> DataFrame:
+def file_catalog(landing, start: Column | int = 1, feeds=FEED_NAMES) -> DataFrame:
     """Every landed file with its feed, arrival position, effective date and gate outcome.
 
+    Only files of ``feeds`` are checked, and only their rows are read; others do not pass.
+
     Columns: file_path, arrived_at, feed, known, file_seq, effective_date,
     row_count, passed, rule, column_name, violations.  ``passed`` is false for
     files in unknown folders.
     """
     routed = with_arrival_order(route_files(landing.files), start=start)
-    findings = gate_findings(routed.filter("known").select("file_path", "feed"), landing)
+    findings = gate_findings(routed.filter(F.col("feed").isin(*feeds)).select("file_path", "feed"),
+                             landing, feeds)
     return (routed.join(findings, ["file_path", "feed"], "left")
                   .withColumn("passed", F.coalesce(F.col("passed"), F.lit(False)))
                   .withColumn("effective_date", F.to_date("arrived_at")))

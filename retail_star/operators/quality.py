@@ -61,18 +61,26 @@ def _gate_for(stats: DataFrame, spec: FeedSpec) -> DataFrame:
     )
 
 
-def gate_findings(files: DataFrame, landing) -> DataFrame:
-    """Gate outcome for each (file_path, feed) in ``files``.
+def _row_counts(rows: DataFrame, spec: FeedSpec) -> DataFrame:
+    """What ``_gate_for`` returns, for a feed whose files are only counted."""
+    return rows.groupBy("source_file").agg(F.count("*").alias("row_count")).select(
+        F.col("source_file").alias("file_path"), F.lit(spec.feed).alias("feed"), "row_count",
+        F.lit(None).cast("struct<name:string,n:bigint>").alias("_first_null"),
+        F.lit(0).cast("long").alias("repeated_keys"))
+
+
+def gate_findings(files: DataFrame, landing, feeds=None) -> DataFrame:
+    """Gate outcome for each (file_path, feed) in ``files``, which belong to ``feeds`` (all five).
 
     Columns: file_path, feed, row_count, passed, rule, column_name, violations.
     """
     parts = []
-    for s in FEEDS:
+    for s in (FEEDS if feeds is None else [BY_FEED[f] for f in feeds]):
         # Only the rows of the files being checked are aggregated, so a load of a
         # few new files does not scan-aggregate everything that landed before.
         mine = files.filter(F.col("feed") == s.feed).select(F.col("file_path").alias("source_file"))
         rows = landing.feed(s.feed).join(mine, "source_file", "left_semi")
-        parts.append(_gate_for(file_stats(rows, s), s))
+        parts.append(_gate_for(file_stats(rows, s), s) if s.validated else _row_counts(rows, s))
     stats = reduce(DataFrame.unionByName, parts)
     joined = files.select("file_path", "feed").join(stats, ["file_path", "feed"], "left")
     rows = F.coalesce(F.col("row_count"), F.lit(0)).cast("long")

@@ -1,19 +1,9 @@
-"""Order-dependent operators that never move a whole table into one task.
-
-Spark's global windows (``Window.orderBy`` without ``partitionBy``) and windows
-over one hot key run in a single task.  The operators here keep the work
-spread out instead:
-
-* ``running_total`` splits the rows into ordered buckets (bounds sampled once
-  and fixed, so a row's bucket depends only on its values), computes the
-  running value inside each bucket, and adds the totals of all earlier buckets
-  from a table with one row per bucket (a proven size bound, so it is
-  broadcast).
-* ``with_sequence`` numbers rows 1, 2, ... in a total order that way.
-* ``with_neighbours`` finds the next or previous row of the same group by
-  numbering rows in (group, order) and joining each row to its neighbour on
-  that unique number, so a group holding a third of all rows is still split
-  over many tasks.
+"""Numbers and running values over a total order of all rows, and neighbours within a key.
+
+A global window would sort the whole table in one task.  Instead Spark
+range-partitions the rows by the order, each partition is sorted and stored
+with every row's place in it, and what lies before each partition is added
+from a table with one row per partition.
 """
 
 from __future__ import annotations
@@ -21,136 +11,64 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from retail_star.session import materialize
+
+#: ``monotonically_increasing_id`` holds the partition above this many bits and the row below.
+ROW_BITS = 33
 
-MAX_BUCKETS = 1024
-SAMPLE_PER_BUCKET = 64
-#: Rows per bucket below which more buckets only add tasks.
-MIN_ROWS_PER_BUCKET = 100_000
 
+def _placed(df: DataFrame, order_cols, parts: int | None) -> DataFrame:
+    """``df`` stored in order, with each row's partition ``_part`` and place ``_nth`` in it, from 0.
 
-def _bucket_limit(df: DataFrame, buckets: int | None) -> int:
-    n = buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return max(1, min(n, MAX_BUCKETS))
+    Storing fixes the places: a recomputed range partitioning could draw other bounds.
+    """
+    ranged = df.repartitionByRange(parts, *order_cols) if parts else df.repartitionByRange(*order_cols)
+    stored = materialize(ranged.sortWithinPartitions(*order_cols)
+                         .withColumn("_at", F.monotonically_increasing_id()), "ordered")
+    return (stored.withColumn("_part", F.shiftright("_at", ROW_BITS))
+            .withColumn("_nth", F.col("_at").bitwiseAND((1 << ROW_BITS) - 1)).drop("_at"))
 
 
-def _cols(cols) -> list[Column]:
-    return [F.col(c) if isinstance(c, str) else c for c in cols]
+def _with_earlier(placed: DataFrame, part_value: Column, total) -> DataFrame:
+    """Add ``_earlier``: ``total`` of ``part_value`` over all partitions before the row's own."""
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    carry = (placed.groupBy("_part").agg(part_value.alias("_value"))
+             .select("_part", total("_value").over(before).alias("_earlier")))
+    return placed.join(carry, "_part")
 
 
-def _bucket_of(df: DataFrame, order: list[Column], limit: int, fixed: bool) -> Column | None:
-    """A bucket number that grows with the row's position in ``order``.
+def running_max(df: DataFrame, order_cols, value: Column, out: str, parts: int | None = None) -> DataFrame:
+    """Add ``out``, the largest ``value`` up to and including each row in ``order_cols`` order.
 
-    The rows are counted first.  Unless ``fixed``, the number of buckets follows
-    the count (about ``MIN_ROWS_PER_BUCKET`` rows each, at most ``limit``), so a
-    counted-small input is handled in one ordered pass and returns None.
-    Otherwise up to ``n - 1`` bounds are taken from a Bernoulli sample of the
-    order keys of bounded size, sorted by Spark, and fixed as literals; a row's
-    bucket is the number of bounds below its key, found by binary search.
-    Because the bucket depends only on the row's own values, every
-    recomputation of the plan puts a row in the same bucket.
-    """
-    names = [f"_bk{i}" for i in range(len(order))]
-    keys = df.select(*[c.alias(nm) for c, nm in zip(order, names)])
-    types = [keys.schema[nm].dataType for nm in names]
-    if limit <= 1:
-        return None
-    total = keys.count()
-    n = limit if fixed else min(limit, -(-total // MIN_ROWS_PER_BUCKET))
-    if n <= 1 or total <= SAMPLE_PER_BUCKET:
-        return None
-    # A Bernoulli sample of about n * SAMPLE_PER_BUCKET keys: each task keeps only
-    # its share, so nothing funnels through one partition; Spark sorts the sample.
-    fraction = min(1.0, n * SAMPLE_PER_BUCKET / total)
-    sample = keys.sample(withReplacement=False, fraction=fraction, seed=17).orderBy(*names).collect()
-    if not sample:
-        return None
-    picks = sorted({len(sample) * i // n for i in range(1, n)})
-    bounds = [sample[i] for i in picks if i < len(sample)]
-    key = F.struct(*[c.alias(nm) for c, nm in zip(order, names)])
-
-    def literal(row):
-        return F.struct(*[F.lit(v).cast(t).alias(nm) for v, t, nm in zip(row, types, names)])
-
-    def search(lo: int, hi: int) -> Column:
-        # Number of bounds below the key, given that it lies between bounds lo and hi.
-        if lo >= hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(key > literal(bounds[mid]), search(mid + 1, hi)).otherwise(search(lo, mid))
-
-    return search(0, len(bounds))
-
-
-def running_total(df: DataFrame, order_cols, value: Column, out: str,
-                  how: str = "sum", buckets: int | None = None) -> DataFrame:
-    """Add ``out``, the inclusive running sum (or max) of ``value`` in ``order_cols`` order.
-
-    ``order_cols`` must order the rows totally for the result to be repeatable.
-    ``buckets`` fixes the number of buckets; by default it follows the row count.
+    ``order_cols`` must order the rows totally.  ``parts`` sets the number of partitions.
     """
-    order = _cols(order_cols)
-    agg = {"sum": F.sum, "max": F.max}[how]
-    bucket = _bucket_of(df, order, _bucket_limit(df, buckets), fixed=buckets is not None)
-    valued = df.withColumn("_rt_value", value)
-    if bucket is None:
-        # Counted small: one ordered pass, no carry needed.
-        whole = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return valued.withColumn(out, agg("_rt_value").over(whole)).drop("_rt_value")
-    keyed = valued.withColumn("_rt_bucket", bucket)
-    inside = Window.partitionBy("_rt_bucket").orderBy(*order).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    local = keyed.withColumn("_rt_local", agg("_rt_value").over(inside))
-    # One row per bucket: the carry-in of all earlier buckets (at most MAX_BUCKETS rows).
-    per_bucket = keyed.groupBy("_rt_bucket").agg(agg("_rt_value").alias("_rt_part"))
-    earlier = Window.orderBy("_rt_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    carry = per_bucket.select("_rt_bucket", agg("_rt_part").over(earlier).alias("_rt_carry"))
-    joined = local.join(F.broadcast(carry), "_rt_bucket", "left")
-    if how == "sum":
-        result = F.coalesce(F.col("_rt_carry"), F.lit(0)) + F.col("_rt_local")
-    else:
-        result = F.greatest(F.col("_rt_carry"), F.col("_rt_local"))
-    return joined.withColumn(out, result).drop("_rt_value", "_rt_bucket", "_rt_local",
-                                               "_rt_carry")
+    placed = _placed(df.withColumn("_own", value), order_cols, parts)
+    inside = Window.partitionBy("_part").orderBy("_nth")
+    return (_with_earlier(placed, F.max("_own"), F.max)
+            .withColumn(out, F.greatest("_earlier", F.max("_own").over(inside)))
+            .drop("_own", "_part", "_nth", "_earlier"))
 
 
 def with_sequence(df: DataFrame, order_cols, out: str, start: Column | int = 1,
-                  buckets: int | None = None) -> DataFrame:
-    """Number rows ``start, start + 1, ...`` in the total order ``order_cols``.
+                  parts: int | None = None) -> DataFrame:
+    """Number rows ``start, start + 1, ...`` in the total order ``order_cols``."""
+    start = start if isinstance(start, Column) else F.lit(start)
+    return (_with_earlier(_placed(df, order_cols, parts), F.count("*"), F.sum)
+            .withColumn(out, (F.coalesce("_earlier", F.lit(0)) + F.col("_nth") + start).cast("long"))
+            .drop("_part", "_nth", "_earlier"))
 
-    Equals ``row_number() over (order by order_cols) + start - 1`` without the
-    single-partition window.
-    """
-    start_col = start if isinstance(start, Column) else F.lit(start)
-    numbered = running_total(df, order_cols, F.lit(1).cast("long"), "_seq_rank",
-                             buckets=buckets)
-    return numbered.withColumn(out, (F.col("_seq_rank") + start_col - 1).cast("long")).drop(
-        "_seq_rank")
-
-
-def with_neighbours(df: DataFrame, group_cols, order_cols, value_cols,
-                    directions=("next",), buckets: int | None = None) -> DataFrame:
-    """Add ``next_<c>`` and/or ``prev_<c>`` for each of ``value_cols``: the values of
-    the following or preceding row of the same group in ``order_cols`` order,
-    null at the group's ends.  Also adds ``has_next`` / ``has_prev``.
-
-    Same result as ``lead``/``lag`` over ``Window.partitionBy(group_cols)``, but
-    the rows are numbered once in (group, order) and each row is joined to its
-    neighbour on that unique number, so a hot group is spread over many tasks.
-    ``group_cols + order_cols`` must be unique.
+
+def with_neighbours(df: DataFrame, group_cols, order_cols, value_cols, directions=("next",)) -> DataFrame:
+    """Add ``next_<c>`` and/or ``prev_<c>`` of ``value_cols`` from the neighbouring row of
+    the same group, null at its ends, and ``has_next`` / ``has_prev``.
+
+    A group is sorted in one task, so groups must stay small, as the versions of
+    a business key do.
     """
-    groups = list(group_cols)
-    seq = with_sequence(df, groups + list(order_cols), "_nb_seq", buckets=buckets)
-    out = seq
+    order = Window.partitionBy(*group_cols).orderBy(*order_cols)
     for direction in directions:
-        step = 1 if direction == "next" else -1
-        other = seq.select((F.col("_nb_seq") - step).alias("_nb_other"),
-                           *[F.col(g).alias(f"_nb_g{i}") for i, g in enumerate(groups)],
-                           F.lit(True).alias(f"has_{direction}"),
-                           *[F.col(v).alias(f"{direction}_{v}") for v in value_cols])
-        cond = [out["_nb_seq"] == other["_nb_other"]]
-        cond += [out[g].eqNullSafe(other[f"_nb_g{i}"]) for i, g in enumerate(groups)]
-        out = out.join(other, cond, "left").drop(
-            "_nb_other", *[f"_nb_g{i}" for i in range(len(groups))])
-        out = out.withColumn(f"has_{direction}", F.coalesce(F.col(f"has_{direction}"),
-                                                            F.lit(False)))
-    return out.drop("_nb_seq")
+        beside = F.lead if direction == "next" else F.lag
+        df = df.withColumns({
+            **{f"{direction}_{c}": beside(c).over(order) for c in value_cols},
+            f"has_{direction}": beside(F.lit(True), 1, False).over(order)})
+    return df

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retail_star.functions.dates import year_month
+from retail_star.operators.components import connected_components
 from retail_star.operators.files import passing_files, rows_of_files
 from retail_star.operators.sequence import with_neighbours
 from retail_star.session import materialize
@@ -46,14 +47,14 @@ def line_arrivals(catalog: DataFrame, landing) -> DataFrame:
             .agg(F.min("arrived_at").alias("arrived_at")))
 
 
-def approx_distinct_customers(order_rows: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct customers per store and month.
+def approx_distinct_customers(order_rows: DataFrame) -> DataFrame:
+    """Estimated distinct customers per store and month.
 
-    With a relative standard deviation of 1% the estimate stays well inside a
-    5% error band; small groups are counted exactly by the sketch's sparse mode.
+    A sketch of 2**14 buckets counts small groups exactly and larger ones
+    within about 1%, well inside a 5% error band.
     """
     return order_rows.groupBy("storeid", year_month(F.col("orderdate")).alias("year_month")).agg(
-        F.approx_count_distinct("customerid", rsd).cast("double").alias("customers_est"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("customerid", 14)).cast("double").alias("customers_est"))
 
 
 def order_value_quantiles(star: DataFrame, accuracy: int = 10000) -> DataFrame:
@@ -106,33 +107,20 @@ def basket_pairs(star: DataFrame, k: int = 100) -> DataFrame:
 def resolve_customer_identities(customer_rows: DataFrame) -> DataFrame:
     """Group customer ids linked through shared e-mail addresses (connected components).
 
-    Ids and normalised e-mails form a bipartite graph; every id starts with its
-    own id as label and labels flow id -> e-mail -> id as minima until nothing
-    changes.  Labels only decrease, so this ends after at most as many rounds as
-    the longest chain of linked ids.  Each round is two grouped minima and two
-    joins, written out so the lineage stays short.
+    All ids of a normalised e-mail address are linked to its smallest id; a
+    person is named by the smallest id that links lead to.
     """
     ids = customer_rows.filter(F.col("customerid").isNotNull()).select("customerid").distinct()
     # Surrounding white space of any kind is dropped, then the address is lower-cased.
     email = F.lower(F.regexp_replace(F.col("email"), r"(?U)^\s+|\s+$", ""))
-    edges = materialize(customer_rows.filter(F.col("customerid").isNotNull())
+    named = materialize(customer_rows.filter(F.col("customerid").isNotNull())
                         .select("customerid", email.alias("email"))
                         .filter(F.col("email").isNotNull() & (F.col("email") != ""))
                         .distinct())
-    labels = materialize(ids.withColumn("label", F.col("customerid")))
-    while True:
-        by_email = (edges.join(labels, "customerid")
-                    .groupBy("email").agg(F.min("label").alias("label")))
-        proposed = (edges.join(by_email, "email")
-                    .groupBy("customerid").agg(F.min("label").alias("proposed")))
-        updated = (labels.join(proposed, "customerid", "left")
-                   .select("customerid", F.least("label", F.coalesce("proposed", "label"))
-                           .alias("label"), (F.col("proposed") < F.col("label")).alias("_moved")))
-        updated = materialize(updated)
-        moved = updated.filter(F.col("_moved")).limit(1).count()
-        labels = updated.drop("_moved")
-        if moved == 0:
-            break
+    first = named.groupBy("email").agg(F.min("customerid").alias("b"))
+    groups = connected_components(named.join(first, "email").select(F.col("customerid").alias("a"), "b"))
+    labels = materialize(ids.join(groups, ids.customerid == groups.id, "left").select(
+        "customerid", F.coalesce("component", "customerid").alias("label")))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
     return labels.join(sizes, "label").select("customerid", F.col("label").alias("person_id"),
                                               "group_size")

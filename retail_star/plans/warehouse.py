@@ -48,8 +48,9 @@ class Warehouse:
         key = (feed, changed_only)
         if key not in self._histories:
             spec = BY_FEED[feed]
+            catalog = self._catalog or materialize(file_catalog(self.landing, feeds=[feed]))
             self._histories[key] = materialize(dimension_history(
-                self.catalog, self.landing.feed(feed), spec, changed_only=changed_only))
+                catalog, self.landing.feed(feed), spec, changed_only=changed_only))
         return self._histories[key]
 
     def history_table(self, feed: str, changed_only: bool = False) -> DataFrame:

@@ -7,11 +7,12 @@ listing every file and its arrival time.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from retail_star.specs import BY_FEED, FEEDS
+from retail_star.specs import BY_FEED
 
 
 @dataclass(frozen=True)
@@ -19,21 +20,35 @@ class Landing:
     """The arrival log plus one DataFrame per feed, keyed by folder name."""
 
     files: DataFrame
-    feeds: dict
+    feeds: Mapping
 
     def feed(self, name: str) -> DataFrame:
         return self.feeds[name]
 
 
+class LazyFeeds(Mapping):
+    """Feed tables that are opened when first asked for, so a job needs only those it reads."""
+
+    def __init__(self, open_feed: Callable[[str], DataFrame]):
+        self._open, self._feeds = open_feed, {}
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._feeds:
+            self._feeds[name] = self._open(name)
+        return self._feeds[name]
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(BY_FEED)
+
+    def __len__(self) -> int:
+        return len(BY_FEED)
+
+
 def read_landing(spark: SparkSession, folder: str) -> Landing:
     """Read ``landing_files`` and the five feed tables stored as Parquet under ``folder``."""
     base = folder.rstrip("/")
     files = spark.read.parquet(f"{base}/landing_files.parquet").select("file_path", "arrived_at")
-    feeds = {}
-    for spec in FEEDS:
-        df = spark.read.parquet(f"{base}/{spec.table}.parquet")
-        feeds[spec.feed] = df.select(*spec.columns, "source_file")
-    return Landing(files=files, feeds=feeds)
+    return Landing(files=files, feeds=LazyFeeds(lambda feed: read_feed_table(spark, base, feed)))
 
 
 def read_feed_table(spark: SparkSession, folder: str, feed: str) -> DataFrame:

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from retail_star.functions.money import line_total
 from retail_star.operators.files import passing_files, rows_of_files
 from retail_star.plans.pipeline import FILE_LOG, StarStore, new_files_catalog
-from retail_star.streaming.notices import read_notices
+from retail_star.streaming.notices import landing_of, read_notices
 
 HEADERS = "headers"
 LINES = "lines"
@@ -126,7 +126,7 @@ def start_store_daily_revenue(spark: SparkSession, notices: str, landing, root:
     store = StarStore(spark, root)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        apply_revenue_batch(spark, store, landing, batch, int(batch_id))
+        apply_revenue_batch(spark, store, landing_of(landing, batch), batch, int(batch_id))
 
     writer = (read_notices(spark, notices, max_files_per_trigger).writeStream
               .foreachBatch(apply_batch).option("checkpointLocation", checkpoint))

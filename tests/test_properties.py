@@ -69,9 +69,9 @@ def test_point_in_time_binds_each_line_once(warehouse):
 @given(st.lists(st.tuples(st.integers(0, 3), st.integers(-50, 50)), min_size=0, max_size=200,
                 unique=True),
        st.integers(1, 9))
-def test_sequence_equals_row_number(spark, rows, buckets):
+def test_sequence_equals_row_number(spark, rows, parts):
     df = spark.createDataFrame(rows, "g int, o int")
-    got = {(r["g"], r["o"]): r["s"] for r in with_sequence(df, ["g", "o"], "s", buckets=buckets)
+    got = {(r["g"], r["o"]): r["s"] for r in with_sequence(df, ["g", "o"], "s", parts=parts)
            .collect()}
     want = {k: i + 1 for i, k in enumerate(sorted(rows))}
     assert got == want

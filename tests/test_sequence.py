@@ -3,7 +3,7 @@
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from retail_star.operators.sequence import running_total, with_neighbours, with_sequence
+from retail_star.operators.sequence import running_max, with_neighbours, with_sequence
 
 
 def _data(spark):
@@ -15,7 +15,7 @@ def _data(spark):
 
 def test_sequence_matches_row_number(spark):
     df = _data(spark)
-    got = with_sequence(df, ["g", "o"], "seq", start=5, buckets=8)
+    got = with_sequence(df, ["g", "o"], "seq", start=5, parts=8)
     ref = df.withColumn("rn", F.row_number().over(Window.orderBy("g", "o")) + 4)
     assert got.join(ref, ["g", "o"]).filter("seq != rn").count() == 0
     assert got.count() == 3000
@@ -23,7 +23,7 @@ def test_sequence_matches_row_number(spark):
 
 def test_running_max_matches_window(spark):
     df = _data(spark).withColumn("v", F.when(F.col("o") % 5 == 0, F.col("o")))
-    got = running_total(df, ["g", "o"], F.col("v"), "m", how="max", buckets=7)
+    got = running_max(df, ["g", "o"], F.col("v"), "m", parts=7)
     w = Window.orderBy("g", "o").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ref = df.withColumn("r", F.max("v").over(w))
     assert got.join(ref, ["g", "o"]).filter(~F.col("m").eqNullSafe(F.col("r"))).count() == 0
@@ -31,7 +31,7 @@ def test_running_max_matches_window(spark):
 
 def test_neighbours_match_lead_and_lag(spark):
     df = _data(spark)
-    got = with_neighbours(df, ["g"], ["o"], ["o"], ("next", "prev"), buckets=6)
+    got = with_neighbours(df, ["g"], ["o"], ["o"], ("next", "prev"))
     w = Window.partitionBy("g").orderBy("o")
     ref = df.withColumn("ld", F.lead("o").over(w)).withColumn("lg", F.lag("o").over(w))
     bad = got.join(ref, ["g", "o"]).filter(
@@ -49,13 +49,13 @@ def test_sequence_with_pruned_payload_columns(spark):
     # Extra columns that only one branch of the plan reads must not change the numbering.
     df = _data(spark).withColumn("payload", F.concat(F.lit("p"), F.col("o").cast("string")))
     df = df.repartition(5)
-    got = with_sequence(df, ["g", "o"], "seq", buckets=8).select("g", "o", "payload", "seq")
+    got = with_sequence(df, ["g", "o"], "seq", parts=8).select("g", "o", "payload", "seq")
     ref = df.withColumn("rn", F.row_number().over(Window.orderBy("g", "o")))
     assert got.join(ref, ["g", "o", "payload"]).filter("seq != rn").count() == 0
     assert got.select("seq").distinct().count() == 3000
 
 
-def test_sequence_default_buckets_follow_size(spark):
+def test_sequence_with_default_partitions(spark):
     df = _data(spark)
     got = with_sequence(df, ["g", "o"], "seq")
     assert sorted(r["seq"] for r in got.collect()) == list(range(1, 3001))
