@@ -302,9 +302,7 @@ def unsold_products(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def late_revenue_share(spark: SparkSession, folder: str) -> DataFrame:
-    w = _wh(spark, folder)
-    return reports.late_revenue_share(w.point_in_time_fact(),
-                                      analytics.line_arrivals(w.catalog, w.landing))
+    return reports.late_revenue_share(_wh(spark, folder).point_in_time_fact(with_arrival=True))
 
 
 def basket_pairs(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:

@@ -94,16 +94,17 @@ def _wide_columns(with_batch: bool) -> list:
         _attribute_columns()
 
 
-def _distinct_fact_rows(df: DataFrame, with_batch: bool) -> DataFrame:
-    """Distinct fact rows, carrying the attributes of the bound versions.
+def with_attributes(fact: DataFrame, dimensions: dict) -> DataFrame:
+    """Stored fact rows with ``orderdate`` and the attributes of the versions they name.
 
-    The attributes depend on the surrogate keys, so grouping on the fact columns
-    alone and taking each attribute's value gives the same rows as a distinct
-    over everything, while letting Catalyst drop attributes a report never reads
-    instead of shuffling them.
+    ``dimensions`` maps feed name to version table; only those given are joined.
     """
-    keys = (["batch"] if with_batch else []) + list(FACT_COLUMNS) + ["orderdate"]
-    return df.groupBy(*keys).agg(*[F.first(c).alias(c) for c in _attribute_columns()])
+    out = fact.withColumn("orderdate", F.to_date("date_key", "yyyyMMdd"))
+    for spec in (s for s in (PRODUCTS, CUSTOMERS, STORES) if s.feed in dimensions):
+        p = _PREFIX[spec.feed]
+        out = out.join(dimensions[spec.feed].select(
+            spec.skey, *[F.col(c).alias(p + c) for c in (spec.key, *spec.attributes)]), spec.skey)
+    return out
 
 
 def fact_as_loaded(catalog: DataFrame, landing, histories: dict,
@@ -111,7 +112,9 @@ def fact_as_loaded(catalog: DataFrame, landing, histories: dict,
     """Fact rows appended by the OrderDetails files of ``catalog`` (or of
     ``new_files`` only), applied in arrival order as the warehouse loads them.
 
-    ``histories`` maps feed name to version tables carrying ``file_seq``.
+    ``histories`` maps feed name to version tables carrying ``file_seq``.  Repeated
+    lines go before the joins: an order is once in its file and a version has
+    its own key, so the joined rows are distinct too.
     """
     od = staged_orders_file(catalog)
     if new_files is not None:
@@ -123,14 +126,16 @@ def fact_as_loaded(catalog: DataFrame, landing, histories: dict,
     orders = rows_of_files(landing.feed("Orders"), passing_files(catalog, "Orders")).select(
         F.col("file_seq").alias("staged_seq"), "orderid", "customerid", "storeid",
         "orderdate", "totalprice")
+    # Dealt by the join's keys, lines are shuffled once for both steps.
     joined = lines.select(F.col("source_file").alias("batch"), "_line_seq", "staged_seq",
                           "orderid", "productid", "quantity", "price") \
+                  .repartition("staged_seq", "orderid").distinct() \
                   .join(orders, ["staged_seq", "orderid"])
     bound = _bind_every_version(joined, histories, so_far=True)
     bound = bound.withColumns({"product_productid": F.col("productid"),
                                "customer_customerid": F.col("customerid"),
                                "store_storeid": F.col("storeid")})
-    return _distinct_fact_rows(_finish(bound).select(*_wide_columns(True)), with_batch=True)
+    return _finish(bound).select(*_wide_columns(True))
 
 
 def fact_bootstrap(files: DataFrame, landing, histories: dict) -> DataFrame:
@@ -139,13 +144,15 @@ def fact_bootstrap(files: DataFrame, landing, histories: dict) -> DataFrame:
     def rows(feed):
         chosen = files.filter(F.col("feed") == feed).select(F.col("file_path").alias("source_file"))
         return landing.feed(feed).join(chosen, "source_file", "left_semi")
-    lines = rows("OrderDetails").select("orderid", "productid", "quantity", "price")
-    orders = rows("Orders").select("orderid", "customerid", "storeid", "orderdate", "totalprice")
+    lines = rows("OrderDetails").select("orderid", "productid", "quantity", "price") \
+                                .repartition("orderid").distinct()
+    orders = rows("Orders").select("orderid", "customerid", "storeid", "orderdate", "totalprice") \
+                           .repartition("orderid").distinct()
     bound = _bind_every_version(lines.join(orders, "orderid"), histories, so_far=False)
     bound = bound.withColumns({"product_productid": F.col("productid"),
                                "customer_customerid": F.col("customerid"),
                                "store_storeid": F.col("storeid")})
-    return _distinct_fact_rows(_finish(bound).select(*_wide_columns(False)), with_batch=False)
+    return _finish(bound).select(*_wide_columns(False))
 
 
 def current_headers(catalog: DataFrame, landing) -> DataFrame:
@@ -156,15 +163,31 @@ def current_headers(catalog: DataFrame, landing) -> DataFrame:
     return latest.select("orderid", "h.customerid", "h.storeid", "h.orderdate", "h.totalprice")
 
 
-def distinct_lines(landing) -> DataFrame:
-    """Distinct (orderid, productid, quantity, price) over every landed line."""
-    return landing.feed("OrderDetails").select("orderid", "productid", "quantity", "price").distinct()
+def distinct_lines(landing, catalog: DataFrame | None = None) -> DataFrame:
+    """Distinct (orderid, productid, quantity, price) over every landed line with an order id.
 
+    With ``catalog``, ``line_arrived_at`` is when the first OrderDetails file
+    holding the line arrived.  Lines are dealt by order, which joins on
+    ``orderid`` and sums per order reuse.
+    """
+    keys = ["orderid", "productid", "quantity", "price"]
+    rows = landing.feed("OrderDetails").where("orderid is not null")
+    if catalog is None:
+        return rows.select(*keys).repartition("orderid").distinct()
+    arrivals = catalog.where("feed = 'OrderDetails'").select(
+        F.col("file_path").alias("source_file"), "arrived_at")
+    return (rows.join(arrivals, "source_file", "left").select(*keys, "arrived_at")
+            .repartition("orderid").groupBy(*keys).agg(F.min("arrived_at").alias("line_arrived_at")))
 
-def fact_point_in_time(catalog: DataFrame, landing, histories: dict) -> DataFrame:
-    """One row per distinct line with a header, bound to the versions valid on its order date."""
-    lines = distinct_lines(landing).join(current_headers(catalog, landing), "orderid")
-    out = lines
+
+def fact_point_in_time(catalog: DataFrame, landing, histories: dict,
+                       with_arrival: bool = False) -> DataFrame:
+    """One row per distinct line with a header, bound to the versions valid on its order date.
+
+    ``with_arrival`` adds ``line_arrived_at``, the line's first arrival.
+    """
+    lines = distinct_lines(landing, catalog if with_arrival else None)
+    out = lines.join(current_headers(catalog, landing), "orderid")
     for spec, key in ((PRODUCTS, "productid"), (CUSTOMERS, "customerid"), (STORES, "storeid")):
         intervals = lookup_intervals(histories[spec.feed], spec)
         side = _version_side(intervals, spec, extra=["valid_from", "valid_to"])
@@ -174,7 +197,7 @@ def fact_point_in_time(catalog: DataFrame, landing, histories: dict) -> DataFram
     out = out.withColumns({"product_productid": F.col("productid"),
                            "customer_customerid": F.col("customerid"),
                            "store_storeid": F.col("storeid")})
-    return _finish(out).select(*_wide_columns(False))
+    return _finish(out).select(*_wide_columns(False), *(["line_arrived_at"] if with_arrival else []))
 
 
 def fact_columns(wide: DataFrame, with_batch: bool = False) -> DataFrame:

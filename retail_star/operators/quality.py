@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from retail_star.functions.money import line_total
+from retail_star.session import materialize
 from retail_star.specs import BY_FEED, FEEDS, FeedSpec
 
 
@@ -281,10 +282,13 @@ def _content_columns(spec: FeedSpec, ignore) -> list:
 
 
 def _row_digest(spec: FeedSpec, ignore=()):
-    """Two independent 64-bit digests of a row's columns (nulls distinguished)."""
-    payload = F.to_json(F.struct(*[F.col(c) for c in _content_columns(spec, ignore)]))
-    return (F.xxhash64(F.lit(spec.feed), payload),
-            F.xxhash64(F.lit("salt"), payload, F.lit(spec.feed)))
+    """Two independent 64-bit digests of a row's columns.
+
+    Hashing skips nulls, so which columns are null is hashed as well.
+    """
+    columns = [F.col(c) for c in _content_columns(spec, ignore)]
+    nulls = F.array(*[c.isNull() for c in columns])
+    return F.xxhash64(nulls, *columns), F.xxhash64(F.lit("second"), *columns, nulls)
 
 
 def resent_files(landing, ignore=()) -> DataFrame:
@@ -294,13 +298,13 @@ def resent_files(landing, ignore=()) -> DataFrame:
     which a re-send may stamp anew).
 
     Each file's content is summarised by its row count and two sums of 64-bit row
-    digests (order-independent, repeats counted); files with equal summaries in
-    the same folder are then confirmed row bag for row bag.
+    digests (order-independent, repeats counted).  Only files with equal summaries
+    in the same folder are read again, to be confirmed row bag for row bag.
     """
     from retail_star.operators.files import parent_folder
     arrivals = landing.files.select("file_path", "arrived_at",
                                     parent_folder(F.col("file_path")).alias("folder"))
-    sigs, bags = [], []
+    sigs = []
     for spec in FEEDS:
         rows = landing.feed(spec.feed)
         h1, h2 = _row_digest(spec, ignore)
@@ -309,18 +313,21 @@ def resent_files(landing, ignore=()) -> DataFrame:
             F.sum(h1.cast("decimal(38,0)")).alias("s1"),
             F.sum(h2.cast("decimal(38,0)")).alias("s2"))
             .withColumn("table", F.lit(spec.table)))
-        content = _content_columns(spec, ignore)
-        bags.append(rows.groupBy("source_file", F.to_json(F.struct(*content)).alias("row"))
-                        .agg(F.count(F.lit(1)).alias("times"))
-                        .withColumn("table", F.lit(spec.table)))
     sig = reduce(DataFrame.unionByName, sigs).withColumnRenamed("source_file", "file_path")
     sig = sig.join(arrivals, "file_path")
     first = sig.groupBy("folder", "table", "n", "s1", "s2").agg(
         F.min(F.struct("arrived_at", "file_path")).alias("_first"))
-    candidates = (sig.join(first, ["folder", "table", "n", "s1", "s2"])
-                     .filter(F.col("file_path") != F.col("_first.file_path"))
-                     .select("file_path", F.col("_first.file_path").alias("original_path"),
-                             "table", "n"))
+    candidates = materialize(sig.join(first, ["folder", "table", "n", "s1", "s2"])
+                             .filter(F.col("file_path") != F.col("_first.file_path"))
+                             .select("file_path", F.col("_first.file_path").alias("original_path"),
+                                     "table", "n"), "candidates")
+    compared = candidates.select(F.explode(F.array("file_path", "original_path")).alias("source_file")).distinct()
+    bags = []
+    for spec in FEEDS:
+        content = F.to_json(F.struct(*_content_columns(spec, ignore))).alias("row")
+        bags.append(landing.feed(spec.feed).join(compared, "source_file", "left_semi")
+                    .groupBy("source_file", content).agg(F.count(F.lit(1)).alias("times"))
+                    .withColumn("table", F.lit(spec.table)))
     # Confirm: every distinct row of the candidate occurs as often in the original.
     bag = reduce(DataFrame.unionByName, bags)
     mine = bag.withColumnRenamed("source_file", "file_path")

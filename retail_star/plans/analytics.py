@@ -38,15 +38,6 @@ def order_arrival_lag(catalog: DataFrame, landing) -> DataFrame:
         F.count(F.lit(1)).alias("orders"))
 
 
-def line_arrivals(catalog: DataFrame, landing) -> DataFrame:
-    """First arrival time of each distinct (orderid, productid, quantity, price) line."""
-    od = catalog.filter(F.col("feed") == "OrderDetails").select(
-        F.col("file_path").alias("source_file"), "arrived_at")
-    return (landing.feed("OrderDetails").join(od, "source_file")
-            .groupBy("orderid", "productid", "quantity", "price")
-            .agg(F.min("arrived_at").alias("arrived_at")))
-
-
 def approx_distinct_customers(order_rows: DataFrame) -> DataFrame:
     """Estimated distinct customers per store and month.
 

@@ -237,20 +237,13 @@ def unsold_products(product_history: DataFrame, star: DataFrame) -> DataFrame:
             .select("productid", "product_skey", "productname", "category", "price"))
 
 
-def late_revenue_share(star: DataFrame, line_arrivals: DataFrame) -> DataFrame:
+def late_revenue_share(star: DataFrame) -> DataFrame:
     """Share of each month's revenue whose line arrived after the month had closed.
 
-    ``line_arrivals``: orderid, productid, quantity, price, arrived_at (the first
-    arrival of an identical line).
+    ``star`` has ``line_arrived_at``, the first arrival of each line.
     """
-    keys = ["orderid", "productid", "quantity", "price"]
-    # Null-safe key match: lines with a null quantity or price still find their arrival.
-    arr = line_arrivals.select(*[F.col(k).alias(f"_a_{k}") for k in keys], "arrived_at")
-    star = star.withColumn("productid", F.col("product_productid"))
-    cond = [star[k].eqNullSafe(arr[f"_a_{k}"]) for k in keys]
-    joined = star.join(arr, cond, "left")
-    late = F.to_date("arrived_at") > F.last_day("orderdate")
-    cal = with_calendar(joined, "year", "month_num")
+    late = F.to_date("line_arrived_at") > F.last_day("orderdate")
+    cal = with_calendar(star, "year", "month_num")
     per = cal.groupBy("year", "month_num").agg(
         money_sum("total").alias("revenue"),
         money_sum(F.when(late, F.col("total"))).alias("late_revenue"))

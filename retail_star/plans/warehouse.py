@@ -70,9 +70,9 @@ class Warehouse:
         """Every fact row appended by applying all landed files in turn (wide)."""
         return fact_ops.fact_as_loaded(self.catalog, self.landing, self.histories())
 
-    def point_in_time_fact(self) -> DataFrame:
+    def point_in_time_fact(self, with_arrival: bool = False) -> DataFrame:
         """One row per distinct line bound to the versions valid on its order date (wide)."""
-        return fact_ops.fact_point_in_time(self.catalog, self.landing, self.histories())
+        return fact_ops.fact_point_in_time(self.catalog, self.landing, self.histories(), with_arrival)
 
 
 def date_dimension(order_rows: DataFrame) -> DataFrame:
