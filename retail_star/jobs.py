@@ -19,6 +19,7 @@ from retail_star.operators import fact as fact_ops
 from retail_star.operators import quality
 from retail_star.operators.files import passing_files, route_files, rows_of_files
 from retail_star.operators.history import as_of
+from retail_star.operators.line_audit import line_outcomes
 from retail_star.plans import analytics, reports
 from retail_star.plans.warehouse import Warehouse, date_dimension as build_calendar
 from retail_star.sources.landing import read_feed_table, read_landing
@@ -178,6 +179,18 @@ def fact_load_point_in_time(spark: SparkSession, folder: str) -> DataFrame:
     return write_point_in_time_fact(spark, _wh(spark, folder))
 
 
+def salvage_rejected_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The point-in-time fact when one bad row no longer keeps its whole file out."""
+    from retail_star.plans.pipeline import write_salvaged_star
+    return write_salvaged_star(spark, read_landing(spark, folder))
+
+
+def order_line_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """What became of the order lines of each file, to trace revenue missing from the fact."""
+    w = _wh(spark, folder)
+    return line_outcomes(w.catalog, w.landing, w.histories())
+
+
 def feed_file_apply(spark: SparkSession, folder: str) -> DataFrame:
     """Apply every landed file in arrival order to an empty star; return the fact."""
     from retail_star.plans.pipeline import apply_landed_files

@@ -251,6 +251,53 @@ POINT_IN_TIME_FACT = _PIT + """
 SELECT orderid, product_skey, customer_skey, store_skey, date_key, quantity, price, total,
        grand_total FROM pit"""
 
+ORDER_LINE_AUDIT = _HIST + """,
+ordered AS (
+  SELECT l.*, row_number() OVER (PARTITION BY l.orderid, l.productid, l.quantity, l.price
+                                 ORDER BY f.arrived_at, f.file_path) AS nth
+  FROM order_line_feed l JOIN landing_files f ON f.file_path = l.source_file
+),
+all_orders AS (
+  SELECT o.orderid, bool_or(g.passed) AS passed,
+         arg_max(o.customerid, g.file_seq) FILTER (WHERE g.passed) AS customerid,
+         arg_max(o.storeid, g.file_seq) FILTER (WHERE g.passed) AS storeid
+  FROM order_feed o JOIN gate g ON o.source_file = g.file_path
+  WHERE o.orderid IS NOT NULL GROUP BY o.orderid
+),
+judged AS (
+  SELECT l.source_file, l.quantity * l.price AS amount,
+         CASE WHEN l.nth > 1 THEN 'repeated'
+              WHEN o.orderid IS NULL THEN 'no_order'
+              WHEN NOT o.passed THEN 'order_rejected'
+              WHEN NOT EXISTS (SELECT 1 FROM product_history h WHERE h.productid = l.productid) THEN 'unknown_product'
+              WHEN NOT EXISTS (SELECT 1 FROM customer_history h WHERE h.customerid = o.customerid) THEN 'unknown_customer'
+              WHEN NOT EXISTS (SELECT 1 FROM store_history h WHERE h.storeid = o.storeid) THEN 'unknown_store'
+              ELSE 'loaded' END AS outcome
+  FROM ordered l LEFT JOIN all_orders o ON o.orderid = l.orderid
+)
+SELECT source_file, outcome, count(*) AS lines, CAST(sum(amount) AS DECIMAL(28,2)) AS amount
+FROM judged GROUP BY source_file, outcome"""
+
+
+def _sound_sql(spec) -> str:
+    filled = " AND ".join(f"{c} IS NOT NULL" for c in spec.columns if c not in spec.nullable)
+    return f"""
+sound_{spec.table} AS (
+  SELECT * FROM (SELECT DISTINCT * FROM {spec.table} WHERE {filled})
+  QUALIFY count(*) OVER (PARTITION BY source_file, {spec.key}) = 1
+)"""
+
+
+def _on_sound_rows(query: str) -> str:
+    """``query`` with every validated feed replaced by its sound rows."""
+    validated = [s for s in FEEDS if s.validated]
+    for spec in validated:
+        query = query.replace(spec.table, f"sound_{spec.table}")
+    return _with(*[_sound_sql(s) for s in validated]) + "," + query.removeprefix("WITH ")
+
+
+SALVAGED_FACT = _on_sound_rows(POINT_IN_TIME_FACT)
+
 MONTHLY_REVENUE = _PIT + """
 SELECT month_num, month_name, sum(total) AS revenue FROM star WHERE year = 2023
 GROUP BY ALL ORDER BY month_num"""
@@ -592,6 +639,8 @@ BY_NAME = {
     "product_history_changed_only": PRODUCT_HISTORY_CHANGED_ONLY,
     "store_history_changed_only": STORE_HISTORY_CHANGED_ONLY,
     "feed_file_apply": LOADED_FACT,
+    "order_line_audit": ORDER_LINE_AUDIT,
+    "salvage_rejected_files": SALVAGED_FACT,
     "top_products": TOP_PRODUCTS,
     "monthly_sales": MONTHLY_SALES,
     "store_sales": STORE_SALES,

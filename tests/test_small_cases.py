@@ -310,3 +310,16 @@ def test_resent_files_compare_bags(spark):
     got = sorted(tuple(r) for r in resent_files(landing).collect())
     assert got == [("landing/Stores/b.csv", "landing/Stores/a.csv"),
                    ("landing/Stores/d.csv", "landing/Stores/a.csv")]
+
+
+def test_dropped_rows_name_their_fault(spark):
+    from retail_star.operators.salvage import dropped_rows, judged_rows, sound_rows
+    path = "landing/Customers/c1.csv"
+    rows = [cust(1, "Ada", path), cust(1, "Ada", path), cust(1, "Ada", path),
+            cust(2, "Ada", path), cust(2, "Bly", path),
+            cust(3, "Ada", path), cust(3, None, path), cust(None, "Ada", path)]
+    judged = judged_rows(spark.createDataFrame(rows, CUSTOMERS.schema()), CUSTOMERS)
+    assert sorted(r["customerid"] for r in sound_rows(judged).collect()) == [1, 3]
+    found = {(r["customerid"], r["city"], r["copies"], r["fault"]) for r in dropped_rows(judged).collect()}
+    assert found == {(1, "Ada", 2, "repeated_row"), (2, "Ada", 1, "repeated_key"), (2, "Bly", 1, "repeated_key"),
+                     (3, None, 1, "null_value"), (None, "Ada", 1, "null_value")}
