@@ -248,20 +248,24 @@ def test_csv_landing_reads_only_named_files(spark, tmp_path):
     assert cat == {"Orders/o1.csv": False, "OrderDetails/d1.csv": True}
 
 
-def test_malformed_csv_rows_are_reported(spark, tmp_path):
-    from retail_star.sources.csv_feeds import malformed_csv_rows
-    root = tmp_path / "landing"
+def test_csv_files_with_misfit_rows_stay_out(spark, tmp_path):
+    from retail_star.sources.csv_feeds import load_csv_files
+    root = tmp_path / "landing zone"
     (root / "Stores").mkdir(parents=True)
+    header = "StoreID,StoreName,Address,City,State,ZipCode,LastModified\n"
     # Made-up store rows: one good, one with a text zip code, one short, one long.
-    (root / "Stores" / "s.csv").write_text(
-        "StoreID,StoreName,Address,City,State,ZipCode,LastModified\n"
-        "1,Store A,1 Main St,Ada,OH,43001,x\n"
+    (root / "Stores" / "bad.csv").write_text(
+        header + "1,Store A,1 Main St,Ada,OH,43001,x\n"
         "2,Store B,2 Main St,Ada,OH,ABCDE,x\n"
-        "3,Store C,3 Main St\n"
+        "3,\"Store C, the \"\"old\"\" one\",3 Main St\n"
         "4,Store D,4 Main St,Ada,OH,43004,x,extra\n")
-    got = sorted((r["source_file"], r["line"].split(",")[0])
-                 for r in malformed_csv_rows(spark, str(root), "Stores").collect())
-    assert got == [("Stores/s.csv", "2"), ("Stores/s.csv", "3"), ("Stores/s.csv", "4")]
+    (root / "Stores" / "good.csv").write_text(header + '5,"Store E, East",,"",OH,,x\n')
+    errors = load_csv_files(spark, str(root), "Stores", str(tmp_path / "table"))
+    assert sorted((r["source_file"], r["storeid"], r["error"]) for r in errors.collect()) == [
+        ("Stores/bad.csv", 2, "bad_value"), ("Stores/bad.csv", 3, "missing_field"),
+        ("Stores/bad.csv", 4, "extra_field")]
+    assert [tuple(r) for r in spark.read.parquet(str(tmp_path / "table")).collect()] == [
+        (5, "Store E, East", None, "", "OH", None, "x", "Stores/good.csv")]
 
 
 def test_expire_then_insert_matches_derived_history(spark, history_landing):
