@@ -17,10 +17,15 @@ from retail_star.specs import BY_FEED
 
 @dataclass(frozen=True)
 class Landing:
-    """The arrival log plus one DataFrame per feed, keyed by folder name."""
+    """The arrival log plus one DataFrame per feed, keyed by folder name.
+
+    ``misfits`` counts the rows per file (``source_file``, ``misfit_rows``) that do
+    not fit their feed's schema; ``feeds`` holds no row of those files.
+    """
 
     files: DataFrame
     feeds: Mapping
+    misfits: DataFrame | None = None
 
     def feed(self, name: str) -> DataFrame:
         return self.feeds[name]
