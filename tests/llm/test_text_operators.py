@@ -4,6 +4,7 @@ import os
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,6 +16,7 @@ from retail_star.llm.mixing import mix_sources
 from retail_star.llm.near_duplicates import near_duplicates
 from retail_star.llm.quality import fit_quality_model, score_quality, text_statistics
 from retail_star.llm.repeated_spans import remove_repeats
+from retail_star.llm.text_blocks import prefix_hashes, span_hashes
 from retail_star.llm.token_counts import Vocabulary, Counter, token_count
 from retail_star.llm.url_lists import listed_captures
 from retail_star.llm.warc import read_archives, write_archives
@@ -65,6 +67,24 @@ def test_repeated_passages_match_brute_force(spark, texts):
     assert [(bytes(r.kept), r.n_removed, r.n_spans) for r in found] == removed_by_hand(texts)
 
 
+def test_surroundings_with_half_equal_hashes_are_not_copies(spark):
+    # Random letters around one string that every passage takes as its anchor.
+    rng, size, n = np.random.default_rng(5), 168, 200_000
+    letters = lambda *shape: rng.integers(97, 123, shape, np.uint8)
+    hashed = lambda rows: span_hashes(prefix_hashes(rows.ravel()), *(
+        np.arange(len(rows)) * rows.shape[1] + end for end in (0, rows.shape[1])))
+    anchors = letters(n, 32)
+    rows = letters(n, size)
+    rows[:, 68:100] = anchors[np.argmin(hashed(anchors))]
+    high = hashed(rows) >> np.uint64(32)
+    order = np.argsort(high)
+    same = np.flatnonzero(np.diff(high[order]) == 0)
+    pairs = np.stack([order[same], order[same + 1]], 1).ravel()
+    assert len(pairs)
+    found = remove_repeats(collection(spark, [rows[i].tobytes().decode() for i in pairs])).orderBy("doc_id").collect()
+    assert [(bytes(r.kept), r.n_removed, r.n_spans) for r in found] == removed_by_hand([r.text for r in found])
+
+
 def test_documents_that_share_an_id_are_kept_whole(spark, texts):
     docs = collection(spark, [texts[0]] * 4, [1, 1, None, 2])
     assert [r.n_removed for r in remove_repeats(docs).collect()] == [0] * 4
