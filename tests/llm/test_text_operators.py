@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from retail_star.llm import queries
+from retail_star.llm import queries, repeated_spans
 from retail_star.llm.benchmark_overlap import benchmark_overlap
 from retail_star.llm.fingerprints import fingerprint, likeness, with_next
 from retail_star.llm.language import fit_language_model, identify_language
@@ -85,6 +85,19 @@ def test_surroundings_with_half_equal_hashes_are_not_copies(spark):
     assert [(bytes(r.kept), r.n_removed, r.n_spans) for r in found] == removed_by_hand([r.text for r in found])
 
 
+def test_surroundings_of_a_crowded_anchor_are_compared_in_parts(spark, monkeypatch):
+    shared = prose(2, 60)
+    crowd = [prose(100 + i % 50, 12) + shared + prose(200 + i % 40, 12) for i in range(200)]
+    most = []
+    monkeypatch.setattr(repeated_spans, "CROWD", 20)
+    monkeypatch.setattr(repeated_spans, "CHUNK_BYTES", 2000)
+    compare = repeated_spans.compare_crowds
+    monkeypatch.setattr(repeated_spans, "compare_crowds", lambda around: most.append(around.count()) or compare(around))
+    found = remove_repeats(collection(spark, crowd)).orderBy("doc_id").collect()
+    assert [(bytes(r.kept), r.n_removed, r.n_spans) for r in found] == removed_by_hand(crowd)
+    assert most and most[0] > 20
+
+
 def test_documents_that_share_an_id_are_kept_whole(spark, texts):
     docs = collection(spark, [texts[0]] * 4, [1, 1, None, 2])
     assert [r.n_removed for r in remove_repeats(docs).collect()] == [0] * 4
