@@ -15,29 +15,43 @@ from retail_star.llm.language import UNKNOWN, fit_language_model, identify_langu
 from retail_star.llm.mixing import mix_sources
 from retail_star.llm.near_duplicates import near_duplicates
 from retail_star.llm.repeated_spans import remove_repeats
+from retail_star.operators.sequence import with_sequence
 from retail_star.session import materialize
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
-def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose id and text key are in ``dropped`` (``id``, ``text_key``)."""
-    dropped = materialize(dropped.select("id", "text_key").distinct(), "dropped")
-    same = F.xxhash64(F.coalesce(docs.text, F.lit(""))) == dropped.text_key
-    return docs.join(dropped, same & docs.doc_id.eqNullSafe(dropped.id), "left_anti")
+def in_order(docs: DataFrame, rows: DataFrame) -> DataFrame:
+    """The documents named in ``rows`` (``doc_id``, ``row``), with their ``place`` by id; without an id they come last.
+
+    ``row`` tells documents of the same id apart.
+    """
+    places = with_sequence(rows, [F.col("doc_id").asc_nulls_last(), F.col("row")], "place").select("row", "place")
+    return docs.join(materialize(places, "places"), "row").select(*COLUMNS, "place")
+
+
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a stored number for every ``row``, unless they have one."""
+    if "row" in docs.columns:
+        return docs
+    return materialize(docs.select(*COLUMNS, F.monotonically_increasing_id().alias("row")), "numbered")
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, folder: str, least_score: float = 0.5) -> DataFrame:
-    """Drop texts without a recognisable language and set ``lang`` to what was found."""
+    """Drop texts without a recognisable language, set ``lang`` to what was found and number the rows."""
     found = identify_language(docs.select(*COLUMNS), fit_language_model(docs))
     kept = found.where((F.col("lang_pred") != UNKNOWN) & (F.col("lang_score") >= least_score))
-    return kept.withColumn("lang", F.col("lang_pred")).select(*COLUMNS)
+    return kept.withColumn("lang", F.col("lang_pred")).select(
+        *COLUMNS, F.monotonically_increasing_id().alias("row"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of nearly equal texts."""
-    groups = near_duplicates(docs)
-    return without(docs.select(*COLUMNS), groups.where("id is null and group_size > 1 or id > group"))
+    """Keep one document, that with the smallest id, of each group of nearly equal texts."""
+    docs = numbered(docs)
+    groups = near_duplicates(docs, id_col="row").select(F.col("id").alias("row"), "group")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")).alias("first")
+    kept = groups.join(docs.select("row", "doc_id"), "row").groupBy("group").agg(first)
+    return in_order(docs, kept.select("first.doc_id", "first.row"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -46,7 +60,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
     A character that is cut in half goes as a whole.
     """
     whole = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit(""))
-    cut = remove_repeats(docs.select(*COLUMNS)).withColumn(
+    if "place" not in docs.columns:
+        docs = numbered(docs)
+        docs = materialize(in_order(docs, docs.select("doc_id", "row")), "ordered")
+    cut = remove_repeats(docs.select(*COLUMNS, "place"), id_col="place").withColumn(
         "text", F.when(F.col("n_removed") == 0, F.col("text")).otherwise(whole))
     return (cut.where("n_removed = 0 or n_removed < n_bytes")
             .withColumn("n_chars", F.char_length("text").cast("long")).select(*COLUMNS))

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from retail_star.llm import queries, repeated_spans
 from retail_star.llm.benchmark_overlap import benchmark_overlap
 from retail_star.llm.fingerprints import fingerprint, likeness, with_next
@@ -20,7 +21,7 @@ from retail_star.llm.text_blocks import prefix_hashes, span_hashes
 from retail_star.llm.token_counts import Vocabulary, Counter, token_count
 from retail_star.llm.url_lists import listed_captures
 from retail_star.llm.warc import read_archives, write_archives
-from retail_star.session import new_work_dir
+from retail_star.session import materialize, new_work_dir
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, id string, spans int"
 
@@ -103,6 +104,18 @@ def test_documents_that_share_an_id_are_kept_whole(spark, texts):
     assert [r.n_removed for r in remove_repeats(docs).collect()] == [0] * 4
 
 
+def test_pipeline_keeps_one_of_repeated_rows(spark, data_root):
+    copies, unnamed, shared = prose(21, 80), prose(22, 80), prose(23, 40)
+    docs = materialize(collection(spark, [copies, copies, unnamed, unnamed, prose(24, 80) + shared, prose(25, 80) + shared],
+                                  [3, 3, None, None, 5, 5]))
+    kept = materialize(corpus_pipeline.drop_near_duplicates(spark, docs, ""))
+    assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 3, 5, 5]
+    cut = corpus_pipeline.cut_repeated_passages(spark, kept, "").collect()
+    assert len(cut) == 4 and sum(shared in r.text for r in cut) == 1
+    mixed = corpus_pipeline.run(spark, os.path.join(data_root, "odd"))
+    assert mixed.count() == mixed.distinct().count() > 0
+
+
 def test_near_duplicates_form_groups(spark, texts):
     found = {r.id: r.group for r in near_duplicates(collection(spark, texts)).collect()}
     assert [found[i] for i in range(len(texts))] == [0, 0, 0, 3, 4, 5, 5, 5, 8, 9, 10, 11, 11, 13, 14]
