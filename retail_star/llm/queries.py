@@ -92,26 +92,27 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
     """Write all pages as web archives, storing repeated payloads once, and read them back."""
     pages = read(spark, folder, "pages").select("page_id", "url", F.encode(
         F.coalesce("html", F.lit("")), "UTF-8").alias("payload"))
-    sizes = materialize(pages.select("page_id", F.sha2("payload", 256).alias("digest"),
-                                     F.octet_length("payload").alias("payload_bytes")), "payloads")
+    # Page ids can be missing or repeated, so a stored row number makes the record's id.
+    pages = materialize(pages.select(
+        F.concat(F.lit("urn:page:"), F.coalesce(F.col("page_id").cast("string"), F.lit("")), F.lit(":"),
+                 F.monotonically_increasing_id().cast("string")).alias("record_id"),
+        "page_id", F.col("url").alias("uri"), F.sha2("payload", 256).alias("digest"),
+        F.octet_length("payload").alias("payload_bytes"), "payload"), "payloads")
     path = new_work_dir(spark, "archives")
-    record_id = lambda c: F.concat(F.lit("urn:page:"), F.col(c).cast("string"))
-    write_archives(pages.join(materialize(repeated_payloads(sizes), "repeats"), "page_id", "left").select(
-        record_id("page_id").alias("record_id"), F.col("url").alias("uri"),
-        F.sha2("payload", 256).alias("digest"), record_id("refers_to").alias("refers_to"), "payload"), path)
-    number = lambda c: F.regexp_extract(c, "-?[0-9]+$", 0).cast("long")
+    write_archives(pages.join(materialize(repeated_payloads(pages), "repeats"), "record_id", "left"), path)
+    page_id = lambda c: F.regexp_extract(c, "^urn:page:(.*):", 1).try_cast("long")
     found = materialize(read_archives(spark, path).select(
-        number("record_id").alias("page_id"), F.octet_length("payload").cast("long").alias("payload_bytes"),
-        F.sha2("payload", 256).alias("payload_digest"), "record_type",
-        F.when(F.col("refers_to").isNotNull(), number("refers_to")).alias("refers_to")), "records")
-    known = found.where("refers_to is null").select(
-        F.col("page_id").alias("first_id"), F.col("payload_bytes").alias("first_bytes"),
+        "record_id", F.octet_length("payload").cast("long").alias("payload_bytes"),
+        F.sha2("payload", 256).alias("payload_digest"), "record_type", F.col("refers_to").alias("first")), "records")
+    known = found.where("first is null").select(
+        F.col("record_id").alias("first_id"), F.col("payload_bytes").alias("first_bytes"),
         F.col("payload_digest").alias("first_digest"))
-    later = F.col("refers_to").isNotNull()
-    return found.join(known, F.col("refers_to") == F.col("first_id"), "left").select(
-        "page_id", F.when(later, F.col("first_bytes")).otherwise(F.col("payload_bytes")).alias("payload_bytes"),
+    later = F.col("first").isNotNull()
+    return found.join(known, F.col("first") == F.col("first_id"), "left").select(
+        page_id("record_id").alias("page_id"),
+        F.when(later, F.col("first_bytes")).otherwise(F.col("payload_bytes")).alias("payload_bytes"),
         F.when(later, F.col("first_digest")).otherwise(F.col("payload_digest")).alias("payload_digest"),
-        "record_type", "refers_to")
+        "record_type", page_id("first").alias("refers_to"))
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -176,12 +176,14 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 
 
 def repeated_payloads(pages: DataFrame, least_bytes: int = 100) -> DataFrame:
-    """``page_id`` of each later page with an earlier page's payload, and that page as ``refers_to``.
+    """``record_id`` of each later page with an earlier page's payload, and that page's as ``refers_to``.
 
-    ``pages`` has ``page_id``, ``digest`` and ``payload_bytes``.  The smallest
-    ``page_id`` with a payload is its first; payloads under ``least_bytes`` never repeat.
+    ``pages`` has ``record_id`` (unique), ``page_id``, ``digest`` and
+    ``payload_bytes``.  The smallest ``page_id`` with a payload is its first;
+    payloads under ``least_bytes`` never repeat, nor do pages without an id.
     """
-    firsts = (pages.where(F.col("payload_bytes") >= least_bytes).groupBy("digest")
-              .agg(F.min("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1").drop("n"))
-    return (pages.where(F.col("payload_bytes") >= least_bytes).join(firsts, "digest")
-            .where("page_id > refers_to").select("page_id", "refers_to"))
+    pages = pages.where((F.col("payload_bytes") >= least_bytes) & F.col("page_id").isNotNull())
+    firsts = (pages.groupBy("digest").agg(F.min(F.struct("page_id", "record_id")).alias("first"), F.count("*").alias("n"))
+              .where("n > 1").drop("n"))
+    return (pages.join(firsts, "digest").where("page_id > first.page_id")
+            .select("record_id", F.col("first.record_id").alias("refers_to")))

@@ -223,6 +223,18 @@ def test_archives_return_what_was_written(spark, texts):
     assert found["later"].record_type == "revisit" and found["later"].refers_to == "p0"
 
 
+def test_repeated_pages_and_pages_without_id_are_archived(spark):
+    long_, other = prose(31, 9000), prose(32, 50)
+    rows = [(1, "u", long_), (1, "u", long_), (None, "v", other), (2, "w", long_), (2, "w", long_), (3, "x", other)]
+    folder = new_work_dir(spark, "pages")
+    spark.createDataFrame(rows, "page_id long, url string, html string").write.parquet(f"{folder}/pages.parquet")
+    found = [(r.page_id or 0, r.payload_bytes, r.record_type, r.refers_to) for r in queries.page_archives(spark, folder).collect()]
+    size = lambda text: len(text.encode())
+    assert sorted(found, key=str) == [
+        (0, size(other), "response", None), *[(1, size(long_), "response", None)] * 2,
+        *[(2, size(long_), "revisit", 1)] * 2, (3, size(other), "response", None)]
+
+
 def test_list_entries_count_only_while_valid(spark):
     changes = spark.createDataFrame([
         ("bad.org", "a", "2024-01-10", True), ("bad.org", "a", "2024-02-10", False), ("bad.org", "a", "2024-03-10", True),
