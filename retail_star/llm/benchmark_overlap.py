@@ -126,7 +126,9 @@ def search(index: DataFrame, texts: list[str | None], names: list[str], frequenc
                 absent = len(known)
                 rank = np.where(is_member(terms.ravel(), known), np.searchsorted(known, terms.ravel()),
                                 absent).reshape(terms.shape)
-                possible = np.flatnonzero(((rank < absent) | (np.arange(window) >= lengths[:, None])).all(axis=1))
+                present = (rank < absent) | (np.arange(window) >= lengths[:, None])
+                # Reworded copies may lack any word but the three rarest.
+                possible = np.flatnonzero(np.take_along_axis(present, rarest[:, :3], axis=1).all(axis=1))
                 lead = rarest[possible, 0]
                 size = counts[rank[possible, lead]] if len(possible) else np.zeros(0, np.int64)
                 phrase = np.repeat(possible, size)
@@ -142,6 +144,8 @@ def search(index: DataFrame, texts: list[str | None], names: list[str], frequenc
                     found[found] = postings[low[found]] <= (wanted + lead_at + slop)[found]
                     close &= found | (step >= lengths[phrase])
                 near, near_at = owners[phrase[close]], lead_at[close]
+                whole = present.all(axis=1)[phrase]
+                phrase, start = phrase[whole], start[whole]
                 for step in range(1, window):
                     at = rarest[phrase, step]
                     fits = (step >= lengths[phrase]) | is_member((rank[phrase, at] << 32) + start + at, postings)

@@ -141,6 +141,14 @@ def test_benchmark_passages_match_brute_force(spark, texts):
             assert (found[i].n_words, found[i].hits, found[i]["items"]) == (len(words), sorted(hits), sorted(names))
 
 
+def test_reworded_passage_is_near_wherever_its_missing_word_occurs(spark):
+    item = "alpha beta gamma delta often epsilon zeta eta theta iota"
+    docs = collection(spark, [item.replace("often", "seldom"), "often " * 50]).repartitionByRange(2, "doc_id")
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    found = {r.id: (r.hits, r.near) for r in benchmark_overlap(docs, benchmark).collect()}
+    assert found == {0: ([], ["1"]), 1: ([], [])}
+
+
 def test_mix_reaches_targets_and_repeats(spark):
     docs = spark.createDataFrame([(i, "a b\tc " * (i % 5), f"s{i % 4}" if i % 9 else None) for i in range(3000)],
                                  "doc_id long, text string, source string")
