@@ -16,7 +16,7 @@ ENTRY_FIELDS = "array<struct<valid_from:timestamp,valid_to:timestamp,list:string
 def validity_intervals(changes: DataFrame) -> DataFrame:
     """``entry`` and its ``intervals``, ordered by start, from dated list changes.
 
-    ``changes`` has ``entry`` (a domain, or host/first-folder), ``list``,
+    ``changes`` has ``entry`` (a domain, a domain with a path, or a URL), ``list``,
     ``changed_at`` and ``listed`` (false: removed).  An interval runs from a
     change that lists the entry up to, not including, that list's next change.
     Of changes at the same moment a removal wins; rows without entry or date
@@ -24,7 +24,7 @@ def validity_intervals(changes: DataFrame) -> DataFrame:
     """
     history = Window.partitionBy("entry", "list").orderBy("changed_at")
     return (changes.where("entry is not null and changed_at is not null")
-            .groupBy(F.lower("entry").alias("entry"), "list", "changed_at").agg(F.min("listed").alias("listed"))
+            .groupBy(entry_key(F.col("entry")).alias("entry"), "list", "changed_at").agg(F.min("listed").alias("listed"))
             .withColumn("valid_to", F.lead("changed_at").over(history))
             .where("listed")
             .groupBy("entry")
@@ -33,21 +33,37 @@ def validity_intervals(changes: DataFrame) -> DataFrame:
 
 
 def url_keys(url: Column) -> Column:
-    """What list entries can name a URL: its domain, every parent domain, its host/first-folder."""
+    """What list entries can name a URL: its host or a parent domain, alone or with any leading part of its path.
+
+    The whole path with its query counts as a part, and the host with its port as a host.
+    """
     host = F.lower(F.try_parse_url(url, F.lit("HOST")))
-    labels = F.split(host, "\\.")
-    folder = F.get(F.split(F.try_parse_url(url, F.lit("PATH")), "/"), F.lit(1))
-    parents = F.transform(labels, lambda _, i: F.array_join(F.slice(labels, i + 1, F.size(labels) - i), "."))
-    return F.when(host.isNull(), F.array().cast("array<string>")).when(
-        folder != "", F.concat(F.array(F.concat_ws("/", host, folder)), parents)).otherwise(parents)
+    port = F.regexp_extract(F.try_parse_url(url, F.lit("AUTHORITY")), ":[0-9]+$", 0)
+    path, query = (F.try_parse_url(url, F.lit(part)) for part in ("PATH", "QUERY"))
+    labels, folders = F.split(host, "\\."), F.split(F.coalesce(path, F.lit("")), "/")
+    hosts = F.transform(labels, lambda _, i: F.array_join(F.slice(labels, i + 1, F.size(labels) - i), "."))
+    hosts = F.when(port != "", F.array_append(hosts, F.concat(host, port))).otherwise(hosts)
+    paths = F.transform(folders, lambda _, i: F.array_join(F.slice(folders, F.lit(1), i + 1), "/"))
+    paths = F.when(query.isNotNull(), F.array_append(paths, F.concat(
+        F.when(path != "", path).otherwise("/"), F.lit("?"), query))).otherwise(paths)
+    keys = F.flatten(F.transform(hosts, lambda h: F.transform(paths, lambda p: F.concat(h, p))))
+    return F.when(host.isNull(), F.array().cast("array<string>")).otherwise(keys)
+
+
+def entry_key(entry: Column) -> Column:
+    """A list entry as ``url_keys`` writes it: no scheme, fragment or closing slash, the host in lower case."""
+    entry = F.regexp_replace(F.regexp_replace(F.trim(entry), "^[A-Za-z][A-Za-z0-9+.-]*://", ""), "#.*$|/+$|/+#.*$", "")
+    host = F.regexp_extract(entry, "^[^/?]*", 0)
+    rest = F.substring(entry, F.char_length(host) + 1, F.char_length(entry))
+    return F.concat(F.lower(host), F.when(rest.startswith("?"), "/").otherwise(""), rest)
 
 
 def listed_captures(captures: DataFrame, changes: DataFrame) -> DataFrame:
     """Add ``host``, ``listed``, ``entry``, ``list`` and ``listed_since`` to every capture.
 
     ``captures`` has ``url`` and ``fetched_at``; the columns added here replace
-    columns of the same name.  If several entries cover a capture the most
-    specific counts, then the one listed last.  A capture without a readable
+    columns of the same name.  If several entries cover a capture the longest
+    counts, then the one listed last.  A capture without a readable
     URL or fetch time is not listed.  Repeated rows are each decided.
 
     Entries are joined by key with one row per entry, so the join never
@@ -58,14 +74,15 @@ def listed_captures(captures: DataFrame, changes: DataFrame) -> DataFrame:
     captures = captures.drop(*added)
     row = F.struct(*[F.col(f"`{c}`") for c in captures.columns]).alias("capture")
     keys = captures.select(F.monotonically_increasing_id().alias("row"), row).select(
-        "row", "capture", F.posexplode_outer(url_keys(F.col("capture.url"))).alias("rank", "key"))
+        "row", "capture", F.explode_outer(url_keys(F.col("capture.url"))).alias("key"))
     active = F.filter("intervals", lambda i: (i.valid_from <= F.col("capture.fetched_at"))
                       & (i.valid_to.isNull() | (i.valid_to > F.col("capture.fetched_at"))))
     entries = validity_intervals(changes)
     found = (keys.join(entries, keys.key == entries.entry, "left")
              .withColumn("hit", F.try_element_at(active, F.lit(-1))))
-    best = F.min(F.when(F.col("hit").isNotNull(), F.struct("rank", "entry", "hit")))
+    best = F.max(F.when(F.col("hit").isNotNull(), F.struct(
+        F.char_length("entry").alias("length"), "hit.valid_from", "hit.list", "entry")))
     return (found.groupBy("row").agg(F.first("capture").alias("capture"), best.alias("best"))
             .select("capture.*", F.lower(F.try_parse_url("capture.url", F.lit("HOST"))).alias("host"),
                     F.col("best").isNotNull().alias("listed"), F.col("best.entry").alias("entry"),
-                    F.col("best.hit.list").alias("list"), F.col("best.hit.valid_from").alias("listed_since")))
+                    F.col("best.list").alias("list"), F.col("best.valid_from").alias("listed_since")))

@@ -259,6 +259,18 @@ def test_list_entries_count_only_while_valid(spark):
     assert len(found) == len(captures) and all(r.entry == r.expected for r in found)
 
 
+def test_list_entries_name_paths_and_urls(spark):
+    entries = ["a.org/x/y", "http://B.org/Deep/page?q=1", "c.org/ads/", "d.org:8080/z"]
+    changes = spark.createDataFrame([(e, "a", True) for e in entries], "entry string, list string, listed boolean")
+    captures = [("http://a.org/x/y/z.html", "a.org/x/y"), ("http://a.org/x/yz", None), ("http://a.org/x", None),
+                ("https://b.org/Deep/page?q=1", "b.org/Deep/page?q=1"), ("https://b.org/Deep/page?q=2", None),
+                ("http://www.c.org/ads/1", "c.org/ads"), ("http://d.org:8080/z/1", "d.org:8080/z"), ("http://d.org/z", None)]
+    rows = spark.createDataFrame(captures, "url string, expected string")
+    found = listed_captures(rows.withColumn("fetched_at", F.to_timestamp(F.lit("2024-02-01"))),
+                            changes.withColumn("changed_at", F.to_timestamp(F.lit("2024-01-01")))).collect()
+    assert len(found) == len(captures) and [r.url for r in found if r.entry != r.expected] == []
+
+
 @pytest.mark.parametrize("name", ["source_mix", "language", "text_quality", "benchmark_overlap", "token_counts",
                                   "text_fingerprints", "near_duplicates", "repeated_passages", "page_archives"])
 def test_queries_return_every_row_of_odd_tables(spark, data_root, name):
