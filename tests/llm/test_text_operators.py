@@ -121,6 +121,16 @@ def test_near_duplicates_form_groups(spark, texts):
     assert [found[i] for i in range(len(texts))] == [0, 0, 0, 3, 4, 5, 5, 5, 8, 9, 10, 11, 11, 13, 14]
 
 
+def test_near_copies_in_a_family_of_templates_are_linked(spark):
+    # Every text shares a template; two at a time also share most of their own words.
+    template, docs = prose(41, 200, 5000), []
+    for pair in range(300):
+        own = prose(1000 + pair, 20, 5000).split()
+        docs += [" ".join([template, *own]), " ".join([template, *own[:12], *prose(5000 + pair, 8, 5000).split()])]
+    found = {r.id: r.group for r in near_duplicates(collection(spark, docs)).collect()}
+    assert [found[i] for i in range(600)] == [i - i % 2 for i in range(600)]
+
+
 def test_benchmark_passages_match_brute_force(spark, texts):
     items = [(1, " ".join(texts[0].split()[50:75])), (2, "Short TEXT"), (3, None), (None, "text here"), (4, "absent words")]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
