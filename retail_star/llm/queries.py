@@ -13,8 +13,10 @@ from retail_star.llm.language import fit_language_model, identify_language
 from retail_star.llm.mixing import mix_sources
 from retail_star.llm.near_duplicates import near_duplicates as find_near_duplicates
 from retail_star.llm.quality import fit_quality_model, score_quality, text_statistics
+from retail_star.llm.ranked_search import ranked_search
 from retail_star.llm.repeated_spans import remove_repeats
 from retail_star.llm.token_counts import read_vocabulary, token_count
+from retail_star.llm.token_files import read_token_files, write_token_files
 from retail_star.llm.warc import read_archives, repeated_payloads, write_archives
 from retail_star.session import materialize, new_work_dir
 
@@ -125,3 +127,23 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without passages that occur earlier."""
     return remove_repeats(read(spark, folder, "documents").select("doc_id", "text")).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def token_files(spark: SparkSession, folder: str, tokenizer: str = "word_bpe_49k.json", end_id: int = 1) -> DataFrame:
+    """Write the token ids of all documents to coded files; what each document has in them.
+
+    ``tokenizer`` names a file in the folder $TOKENIZER_DIR.
+    """
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], tokenizer), encoding="utf-8") as file:
+        content = file.read()
+    path = new_work_dir(spark, "token-files")
+    write_token_files(read(spark, folder, "documents"), path, content, end_id)
+    return read_token_files(spark, path).select(
+        F.col("id").alias("doc_id"), "start", (F.octet_length("tokens") / 4).cast("long").alias("n_tokens"),
+        F.crc32("tokens").alias("ids_crc32"))
+
+
+def best_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty documents that share most with each benchmark item."""
+    return ranked_search(read(spark, folder, "documents"), read(spark, folder, "benchmark")).select(
+        "item_id", "rank", F.col("id").alias("doc_id"), "score")
