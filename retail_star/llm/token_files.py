@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from struct import pack
 from zlib import crc32
 
 import numpy as np
@@ -44,27 +45,42 @@ class WordIds(dict):
     """Token ids, as little-endian 32-bit integers, of stretches without spaces.
 
     For tokenizers that drop white space and never join letters with the mark
-    behind them.  Each stretch is encoded when first met and remembered.
+    behind them.  Each stretch is encoded when first met and remembered; when
+    ``remember`` are held, those not met since the last time go.
     """
 
-    def __init__(self, tokenizer: Tokenizer, remember: int = 300_000) -> None:
+    def __init__(self, tokenizer: Tokenizer, remember: int = 250_000) -> None:
         super().__init__()
-        self.tokenizer, self.remember = tokenizer, remember
-        self.lower = tokenizer.normalizer is not None and tokenizer.normalizer.normalize_str("Q") == "q"
+        self.tokenizer, self.model, self.remember = tokenizer, tokenizer.model, remember
+        self.earlier: dict[str, bytes] = {}
+        normal = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
+        self.lower = normal("Q") == "q"
+        # Then the steps before the model leave a word of plain letters as it is.
+        self.plain = normal("qz") == "qz" and [t for t, _ in tokenizer.pre_tokenizer.pre_tokenize_str("qz")] == ["qz"]
 
     def __missing__(self, stretch: str) -> bytes:
         if len(self) >= self.remember:
+            self.earlier = dict(self)
             self.clear()
-        if stretch[-1:] in (".", ",") and stretch[:-1].isalpha():
-            ids = self[stretch[:-1]] + self[stretch[-1]]
-        elif self.lower and stretch.isascii() and stretch.isalpha() and not stretch.islower():
-            ids = self[stretch.lower()]
-        else:
-            ids = np.array(self.tokenizer.encode(stretch, add_special_tokens=False).ids, "<u4").tobytes()
+        ids = self.earlier.get(stretch)
+        if ids is None:
+            ids = self.encoded(stretch)
         if len(stretch) <= 64:
             self[stretch] = ids
         return ids
 
+    def encoded(self, stretch: str) -> bytes:
+        if stretch[-1:] in (".", ",") and stretch[:-1].isalpha():
+            return self[stretch[:-1]] + self[stretch[-1]]
+        letters = stretch.isascii() and stretch.isalpha()
+        if letters and self.lower and not stretch.islower():
+            return self[stretch.lower()]
+        if letters and self.plain:
+            ids = [token.id for token in self.model.tokenize(stretch)]
+        else:
+            ids = self.tokenizer.encode(stretch, add_special_tokens=False).ids
+        return pack(f"<{len(ids)}I", *ids)
+
     def encode(self, text: str) -> bytes:
         return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
