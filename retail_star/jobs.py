@@ -179,6 +179,12 @@ def fact_load_point_in_time(spark: SparkSession, folder: str) -> DataFrame:
     return write_point_in_time_fact(spark, _wh(spark, folder))
 
 
+def fact_daily_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """What each day's files add to, change in or withdraw from the point-in-time fact."""
+    from retail_star.plans.daily_fact import load_all_days
+    return load_all_days(spark, read_landing(spark, folder))
+
+
 def salvage_rejected_files(spark: SparkSession, folder: str) -> DataFrame:
     """The point-in-time fact when one bad row no longer keeps its whole file out."""
     from retail_star.plans.pipeline import write_salvaged_star
