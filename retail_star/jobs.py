@@ -21,7 +21,7 @@ from retail_star.operators.files import passing_files, route_files, rows_of_file
 from retail_star.operators.history import as_of
 from retail_star.operators.line_audit import line_outcomes
 from retail_star.plans import analytics, reports
-from retail_star.plans.warehouse import Warehouse, date_dimension as build_calendar
+from retail_star.plans.warehouse import Warehouse
 from retail_star.sources.landing import read_feed_table, read_landing
 from retail_star.specs import CUSTOMERS
 
@@ -121,7 +121,9 @@ def latest_file_landing(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def date_dimension(spark: SparkSession, folder: str) -> DataFrame:
-    return build_calendar(read_feed_table(spark, folder, "Orders"))
+    """Write the calendar table and return it."""
+    from retail_star.plans.pipeline import write_calendar
+    return write_calendar(spark, read_feed_table(spark, folder, "Orders"))
 
 
 # -- dimension history -----------------------------------------------------
@@ -245,6 +247,12 @@ def store_location_sales(spark: SparkSession, folder: str) -> DataFrame:
     return reports.store_location_sales(_loaded(spark, folder))
 
 
+def stored_star_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the star, then answer all of the reports above from its tables in one pass."""
+    from retail_star.plans.stored_reports import store_and_report
+    return store_and_report(spark, read_landing(spark, folder))
+
+
 # -- reports on the point-in-time fact ---------------------------------------
 
 def _pit(spark, folder) -> DataFrame:

@@ -246,6 +246,19 @@ STORE_LOCATION_SALES = _LOADED + """
 SELECT storename, store_city AS city, store_state AS state, sum(total) AS sales_revenue
 FROM lstar GROUP BY ALL ORDER BY sales_revenue DESC"""
 
+STORED_STAR_REPORTS = _LOADED + "\nUNION ALL\n".join(
+    f"""
+SELECT '{report}' AS report, {name} AS name, {category} AS category, {city} AS city, {state} AS state,
+       CAST({value} AS DOUBLE) AS value FROM ({sql[len(_LOADED):]})"""
+    for report, sql, name, category, city, state, value in (
+        ("top_products", TOP_PRODUCTS, "productname", "category", "NULL", "NULL", "qty_sold"),
+        ("monthly_sales", MONTHLY_SALES, "month_name", "NULL", "NULL", "NULL", "monthly_sale"),
+        ("store_sales", STORE_SALES, "storename", "NULL", "NULL", "NULL", "sales_revenue"),
+        ("quarterly_sales", QUARTERLY_SALES, "quarter", "NULL", "NULL", "NULL", "sales_revenue"),
+        ("avg_grand_total", AVG_GRAND_TOTAL, "NULL", "NULL", "NULL", "NULL", "avg_sales_revenue"),
+        ("avg_line_total", AVG_LINE_TOTAL, "NULL", "NULL", "NULL", "NULL", "avg_sales_revenue"),
+        ("store_location_sales", STORE_LOCATION_SALES, "storename", "NULL", "city", "state", "sales_revenue")))
+
 #: One row per distinct line bound to the versions valid on its order date.
 POINT_IN_TIME_FACT = _PIT + """
 SELECT orderid, product_skey, customer_skey, store_skey, date_key, quantity, price, total,
@@ -649,6 +662,7 @@ BY_NAME = {
     "avg_line_total": AVG_LINE_TOTAL,
     "store_location_sales": STORE_LOCATION_SALES,
     "fact_load_point_in_time": POINT_IN_TIME_FACT,
+    "stored_star_reports": STORED_STAR_REPORTS,
     "monthly_revenue": MONTHLY_REVENUE,
     "store_ranking": STORE_RANKING,
     "best_quarter": BEST_QUARTER,

@@ -26,6 +26,11 @@ def with_calendar(star: DataFrame, *names: str) -> DataFrame:
     return star.withColumns({n: cal[n] for n in names})
 
 
+def in_year(year: int):
+    """Whether a fact row's order date is in ``year``, as a range of its stored key that a scan can skip by."""
+    return F.col("date_key").between(f"{year:04d}0101", f"{year:04d}1231")
+
+
 # -- as loaded -------------------------------------------------------------
 
 def top_products(star: DataFrame, k: int = 10) -> DataFrame:
@@ -39,9 +44,8 @@ def top_products(star: DataFrame, k: int = 10) -> DataFrame:
 
 def monthly_sales(star: DataFrame, year: int = 2023) -> DataFrame:
     """Sum of grand_total per month of one year (order totals counted once per line)."""
-    cal = with_calendar(star, "year", "month_num", "month_name")
-    return (cal.filter(F.col("year") == year)
-               .groupBy("month_num", "month_name")
+    cal = with_calendar(star.filter(in_year(year)), "month_num", "month_name")
+    return (cal.groupBy("month_num", "month_name")
                .agg(money_sum("grand_total").alias("monthly_sale"))
                .orderBy("month_num"))
 
@@ -79,8 +83,8 @@ def store_location_sales(star: DataFrame) -> DataFrame:
 # -- revenue (point in time) -----------------------------------------------
 
 def monthly_revenue(star: DataFrame, year: int = 2023) -> DataFrame:
-    cal = with_calendar(star, "year", "month_num", "month_name")
-    return (cal.filter(F.col("year") == year).groupBy("month_num", "month_name")
+    cal = with_calendar(star.filter(in_year(year)), "month_num", "month_name")
+    return (cal.groupBy("month_num", "month_name")
                .agg(money_sum("total").alias("revenue")).orderBy("month_num"))
 
 
@@ -96,8 +100,7 @@ def store_ranking(star: DataFrame) -> DataFrame:
 
 
 def best_quarter(star: DataFrame, year: int = 2023) -> DataFrame:
-    cal = with_calendar(star, "year", "quarter")
-    per_q = (cal.filter(F.col("year") == year).groupBy("quarter")
+    per_q = (with_calendar(star.filter(in_year(year)), "quarter").groupBy("quarter")
                 .agg(money_sum("total").alias("revenue")))
     top = F.max("revenue").over(Window.partitionBy())
     return per_q.withColumn("is_best", F.coalesce(F.col("revenue") == top, F.lit(False))) \

@@ -47,11 +47,16 @@ def _or_empty(spark: SparkSession, stored: DataFrame | None, like: DataFrame) ->
 
 
 def _contribution(headers: DataFrame, lines: DataFrame, sign: int) -> DataFrame:
-    joined = lines.join(headers, "orderid")
+    joined = lines.join(headers, "orderid").withColumn("total", line_total(F.col("quantity"), F.col("price")))
     return joined.groupBy("storeid", "orderdate").agg(
-        (F.sum(line_total(F.col("quantity"), F.col("price"))) * sign).cast("decimal(28,2)")
-        .alias("revenue"),
-        (F.count(F.lit(1)) * sign).alias("lines"))
+        (F.sum("total") * sign).alias("revenue"), (F.count("*") * sign).alias("lines"),
+        (F.count("total") * sign).alias("valued"))
+
+
+def _summed(parts: DataFrame) -> DataFrame:
+    """One row per store and day; ``valued`` counts the lines that have a total."""
+    return parts.groupBy("storeid", "orderdate").agg(
+        F.sum("revenue").cast("decimal(28,2)").alias("revenue"), F.sum("lines").alias("lines"), F.sum("valued").alias("valued"))
 
 
 def _null_safe_anti(new: DataFrame, old: DataFrame, keys) -> DataFrame:
@@ -91,23 +96,23 @@ def apply_revenue_batch(spark: SparkSession, store: StarStore, landing, files: D
         parts.append(_contribution(was, old_lines.select(*LINE_KEY)
                                    .join(affected, "orderid", "left_semi"), -1))
     delta = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    delta = delta.groupBy("storeid", "orderdate").agg(F.sum("revenue").alias("revenue"),
-                                                      F.sum("lines").alias("lines"))
+    delta = _summed(delta)
     previous = current_revenue(store, before_load=load_id, keep_empty=True)
     if previous is not None:
         touched = previous.join(delta.select("storeid", "orderdate"), ["storeid", "orderdate"],
                                 "left_semi")
-        delta = delta.unionByName(touched).groupBy("storeid", "orderdate").agg(
-            F.sum("revenue").alias("revenue"), F.sum("lines").alias("lines"))
-    store.write_load(delta.select("storeid", "orderdate",
-                                  F.col("revenue").cast("decimal(28,2)").alias("revenue"),
-                                  F.col("lines").cast("long").alias("lines")), DAILY, load_id)
+        delta = _summed(delta.unionByName(touched))
+    store.write_load(delta, DAILY, load_id)
     store.write_load(catalog, FILE_LOG, load_id)
 
 
 def current_revenue(store: StarStore, before_load: int | None = None,
                     keep_empty: bool = False) -> DataFrame | None:
-    """Latest revenue and line count of every (storeid, orderdate) group."""
+    """Latest revenue and line count of every (storeid, orderdate) group.
+
+    Revenue is null where no line has a total.  ``keep_empty`` also returns
+    groups without lines, and ``valued``, the number of lines with a total.
+    """
     updates = store.read(DAILY, before_load=before_load)
     if updates is None:
         if before_load is not None:
@@ -115,9 +120,11 @@ def current_revenue(store: StarStore, before_load: int | None = None,
         return store.spark.createDataFrame(
             [], "storeid bigint, orderdate date, revenue decimal(28,2), lines bigint")
     latest = updates.groupBy("storeid", "orderdate").agg(
-        F.max_by(F.struct("revenue", "lines"), "load_id").alias("v"))
-    out = latest.select("storeid", "orderdate", "v.revenue", "v.lines")
-    return out if keep_empty else out.filter(F.col("lines") > 0)
+        F.max_by(F.struct("revenue", "lines", "valued"), "load_id").alias("v"))
+    if keep_empty:
+        return latest.select("storeid", "orderdate", "v.*")
+    return latest.where("v.lines > 0").select(
+        "storeid", "orderdate", F.when(F.col("v.valued") > 0, F.col("v.revenue")).alias("revenue"), "v.lines")
 
 
 def start_store_daily_revenue(spark: SparkSession, notices: str, landing, root: str,

@@ -15,6 +15,7 @@ from retail_star.operators.history import dimension_history
 from retail_star.plans.pipeline import StarStore, apply_files
 from retail_star.sources.landing import Landing
 from retail_star.specs import CUSTOMERS, FEEDS, PRODUCTS, STORES
+from retail_star.streaming.store_daily import apply_revenue_batch, current_revenue
 
 D = Decimal
 
@@ -327,3 +328,19 @@ def test_dropped_rows_name_their_fault(spark):
     found = {(r["customerid"], r["city"], r["copies"], r["fault"]) for r in dropped_rows(judged).collect()}
     assert found == {(1, "Ada", 2, "repeated_row"), (2, "Ada", 1, "repeated_key"), (2, "Bly", 1, "repeated_key"),
                      (3, None, 1, "null_value"), (None, "Ada", 1, "null_value")}
+
+
+def test_streamed_revenue_is_null_once_the_only_valued_line_moves_away(spark, tmp_path):
+    files = [(f"landing/{p}.csv", ts(d)) for d, p in
+             [(1, "Orders/o1"), (2, "OrderDetails/l1"), (3, "Orders/o2")]]
+    landing = landing_of(
+        spark, files,
+        Orders=[order(1, 1, 7, 1, "5.00", "landing/Orders/o1.csv"), order(2, 1, 7, 1, "5.00", "landing/Orders/o1.csv"),
+                order(1, 1, 8, 1, "5.00", "landing/Orders/o2.csv")],
+        OrderDetails=[line(1, 1, 1, "5.00", "landing/OrderDetails/l1.csv"),
+                      line(2, 1, None, "5.00", "landing/OrderDetails/l1.csv")])
+    store_ = StarStore(spark, str(tmp_path))
+    for load_id, (path, _) in enumerate(files):
+        apply_revenue_batch(spark, store_, landing, landing.files.where(F.col("file_path") == path), load_id)
+    assert sorted((r.storeid, r.revenue, r.lines) for r in current_revenue(store_).collect()) == [
+        (7, None, 1), (8, D("5.00"), 1)]
