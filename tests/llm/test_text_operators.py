@@ -3,6 +3,7 @@
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -18,7 +19,7 @@ from retail_star.llm.near_duplicates import near_duplicates
 from retail_star.llm.quality import fit_quality_model, score_quality, text_statistics
 from retail_star.llm.repeated_spans import remove_repeats
 from retail_star.llm.text_blocks import prefix_hashes, span_hashes
-from retail_star.llm.token_counts import Vocabulary, Counter, token_count
+from retail_star.llm.token_counts import Vocabulary, Counter as TokenCounter, token_count
 from retail_star.llm.url_lists import listed_captures
 from retail_star.llm.warc import read_archives, write_archives
 from retail_star.session import materialize, new_work_dir
@@ -131,6 +132,22 @@ def test_near_copies_in_a_family_of_templates_are_linked(spark):
     assert [found[i] for i in range(600)] == [i - i % 2 for i in range(600)]
 
 
+def test_most_links_between_all_pairs_are_found(spark):
+    # Families of texts that each replace a part of a template, compared pair by pair.
+    rng, docs = random.Random(8), []
+    for family in range(12):
+        template = prose(100 + family, 250, 5000).split()
+        for member in range(40):
+            at, size = rng.randrange(250), rng.randrange(3, 30)
+            docs.append(" ".join(template[:at] + prose(10_000 + len(docs), size, 5000).split() + template[at + size:]))
+    runs = [Counter(tuple(words[i:i + 5]) for i in range(len(words) - 4)) for words in map(str.split, docs)]
+    links = {(i, j) for i in range(len(docs)) for j in range(i)
+             if (shared := sum((runs[i] & runs[j]).values())) and shared >= 0.8 * (sum((runs[i] | runs[j]).values()))}
+    found = {r.id: r.group for r in near_duplicates(collection(spark, docs)).collect()}
+    kept = sum(found[i] == found[j] for i, j in links)
+    assert len(links) > 500 and kept >= 0.98 * len(links)
+
+
 def test_benchmark_passages_match_brute_force(spark, texts):
     items = [(1, " ".join(texts[0].split()[50:75])), (2, "Short TEXT"), (3, None), (None, "text here"), (4, "absent words")]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
@@ -223,7 +240,7 @@ def test_token_counts_follow_the_tokenizer(spark, texts):
         for text in [*texts[5:13], prose(9, 50), " a  b ", "ababab 漢字漢 x"]:
             expected = len(tokenizer.encode("▁" + text.replace(" ", "▁")).ids) if text else 0
             if not fallback:
-                assert Counter(vocabulary).count(text) == expected
+                assert TokenCounter(vocabulary).count(text) == expected
         counted = collection(spark, texts).select(token_count(F.col("text"), vocabulary).alias("n")).collect()
         assert len(counted) == len(texts) and counted[5].n == counted[6].n == 0
 
