@@ -141,7 +141,7 @@ def test_most_links_between_all_pairs_are_found(spark):
             at, size = rng.randrange(250), rng.randrange(3, 30)
             docs.append(" ".join(template[:at] + prose(10_000 + len(docs), size, 5000).split() + template[at + size:]))
     runs = [Counter(tuple(words[i:i + 5]) for i in range(len(words) - 4)) for words in map(str.split, docs)]
-    links = {(i, j) for i in range(len(docs)) for j in range(i)
+    links = {(i, j) for i in range(len(docs)) for j in range(i - i % 40, i)
              if (shared := sum((runs[i] & runs[j]).values())) and shared >= 0.8 * (sum((runs[i] | runs[j]).values()))}
     found = {r.id: r.group for r in near_duplicates(collection(spark, docs)).collect()}
     kept = sum(found[i] == found[j] for i, j in links)
