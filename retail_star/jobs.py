@@ -187,6 +187,12 @@ def fact_daily_changes(spark: SparkSession, folder: str) -> DataFrame:
     return load_all_days(spark, read_landing(spark, folder))
 
 
+def star_releases(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish one star per quarter of arrival; return monthly sales as each release knew them."""
+    from retail_star.plans.releases import publish_and_compare
+    return publish_and_compare(spark, read_landing(spark, folder))
+
+
 def salvage_rejected_files(spark: SparkSession, folder: str) -> DataFrame:
     """The point-in-time fact when one bad row no longer keeps its whole file out."""
     from retail_star.plans.pipeline import write_salvaged_star

@@ -311,6 +311,27 @@ def _on_sound_rows(query: str) -> str:
 
 SALVAGED_FACT = _on_sound_rows(POINT_IN_TIME_FACT)
 
+
+def _release_sql(year: int, quarter: int) -> str:
+    """Monthly sales in the point-in-time fact of the files that arrived by the end of a quarter."""
+    query = _PIT + f"""
+SELECT '{year}-Q{quarter}' AS release, strftime(orderdate, '%Y-%m') AS year_month, count(DISTINCT orderid) AS orders,
+       count(*) AS lines, CAST(sum(total) AS DECIMAL(28,2)) AS revenue
+FROM pit WHERE EXISTS (SELECT 1 FROM landing_files WHERE year(arrived_at) = {year} AND quarter(arrived_at) = {quarter})
+GROUP BY ALL"""
+    known = f"known_files AS (SELECT * FROM landing_files WHERE (year(arrived_at), quarter(arrived_at)) <= ({year}, {quarter}))"
+    feeds = []
+    for spec in FEEDS:
+        query = query.replace(spec.table, f"known_{spec.table}")
+        feeds.append(f"known_{spec.table} AS (SELECT * FROM {spec.table} WHERE source_file IN (SELECT file_path FROM known_files))")
+    query = query.replace("landing_files", "known_files")
+    return "(" + _with(known, *feeds) + "," + query.removeprefix("WITH ") + ")"
+
+
+#: Monthly sales as known at the end of each quarter from 2021 to the middle of 2025.
+STAR_RELEASES = "\nUNION ALL\n".join(
+    _release_sql(year, quarter) for year in range(2021, 2026) for quarter in range(1, 5) if (year, quarter) <= (2025, 2))
+
 MONTHLY_REVENUE = _PIT + """
 SELECT month_num, month_name, sum(total) AS revenue FROM star WHERE year = 2023
 GROUP BY ALL ORDER BY month_num"""
@@ -654,6 +675,7 @@ BY_NAME = {
     "feed_file_apply": LOADED_FACT,
     "order_line_audit": ORDER_LINE_AUDIT,
     "salvage_rejected_files": SALVAGED_FACT,
+    "star_releases": STAR_RELEASES,
     "top_products": TOP_PRODUCTS,
     "monthly_sales": MONTHLY_SALES,
     "store_sales": STORE_SALES,

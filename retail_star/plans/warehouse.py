@@ -75,9 +75,9 @@ class Warehouse:
         return fact_ops.fact_point_in_time(self.catalog, self.landing, self.histories(), with_arrival)
 
 
-def date_dimension(order_rows: DataFrame) -> DataFrame:
-    """One row per day from the earliest to the latest non-null orderdate."""
-    span = order_rows.agg(F.min("orderdate").alias("lo"), F.max("orderdate").alias("hi"))
+def date_dimension(order_rows: DataFrame, *keys: str) -> DataFrame:
+    """One row per day from the earliest to the latest non-null orderdate, for each value of ``keys``."""
+    span = order_rows.groupBy(*keys).agg(F.min("orderdate").alias("lo"), F.max("orderdate").alias("hi"))
     days = span.filter(F.col("lo").isNotNull()).select(
-        F.explode(F.sequence("lo", "hi", F.expr("interval 1 day"))).alias("d"))
-    return days.select(*[c.alias(n) for n, c in calendar_columns(F.col("d")).items()])
+        *keys, F.explode(F.sequence("lo", "hi", F.expr("interval 1 day"))).alias("d"))
+    return days.select(*keys, *[c.alias(n) for n, c in calendar_columns(F.col("d")).items()])
