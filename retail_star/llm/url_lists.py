@@ -32,10 +32,11 @@ def validity_intervals(changes: DataFrame) -> DataFrame:
                  .cast(ENTRY_FIELDS).alias("intervals")))
 
 
-def url_keys(url: Column) -> Column:
+def url_keys(url: Column, depth: int) -> Column:
     """What list entries can name a URL: its host or a parent domain, alone or with any leading part of its path.
 
     The whole path with its query counts as a part, and the host with its port as a host.
+    Parts have up to ``depth`` segments, the host included; longer ones are left out.
     """
     host = F.lower(F.try_parse_url(url, F.lit("HOST")))
     port = F.regexp_extract(F.try_parse_url(url, F.lit("AUTHORITY")), ":[0-9]+$", 0)
@@ -43,7 +44,7 @@ def url_keys(url: Column) -> Column:
     labels, folders = F.split(host, "\\."), F.split(F.coalesce(path, F.lit("")), "/")
     hosts = F.transform(labels, lambda _, i: F.array_join(F.slice(labels, i + 1, F.size(labels) - i), "."))
     hosts = F.when(port != "", F.array_append(hosts, F.concat(host, port))).otherwise(hosts)
-    paths = F.transform(folders, lambda _, i: F.array_join(F.slice(folders, F.lit(1), i + 1), "/"))
+    paths = F.transform(F.slice(folders, 1, depth), lambda _, i: F.array_join(F.slice(folders, F.lit(1), i + 1), "/"))
     paths = F.when(query.isNotNull(), F.array_append(paths, F.concat(
         F.when(path != "", path).otherwise("/"), F.lit("?"), query))).otherwise(paths)
     keys = F.flatten(F.transform(hosts, lambda h: F.transform(paths, lambda p: F.concat(h, p))))
@@ -73,8 +74,10 @@ def listed_captures(captures: DataFrame, changes: DataFrame) -> DataFrame:
     added = ["host", "listed", "entry", "list", "listed_since"]
     captures = captures.drop(*added)
     row = F.struct(*[F.col(f"`{c}`") for c in captures.columns]).alias("capture")
+    # No entry names more of a path than this, so a very long URL needs no more keys.
+    depth = changes.agg(F.max(F.size(F.split(entry_key(F.col("entry")), "/")))).first()[0]
     keys = captures.select(F.monotonically_increasing_id().alias("row"), row).select(
-        "row", "capture", F.explode_outer(url_keys(F.col("capture.url"))).alias("key"))
+        "row", "capture", F.explode_outer(url_keys(F.col("capture.url"), max(depth or 1, 1))).alias("key"))
     active = F.filter("intervals", lambda i: (i.valid_from <= F.col("capture.fetched_at"))
                       & (i.valid_to.isNull() | (i.valid_to > F.col("capture.fetched_at"))))
     entries = validity_intervals(changes)

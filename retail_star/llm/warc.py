@@ -8,6 +8,7 @@ framing of HTTP.
 
 from __future__ import annotations
 
+import datetime as dt
 import zlib
 from collections.abc import Iterator
 from urllib.parse import quote
@@ -54,13 +55,16 @@ def record(headers: dict[str, object], block: bytes) -> bytes:
 
 
 def write_archives(pages: DataFrame, path: str, segment_bytes: int = 32 << 10,
-                   records_per_file: int = 100_000) -> None:
+                   records_per_file: int = 100_000, captured_at: dt.datetime | None = None) -> None:
     """Write ``pages`` (``record_id``, ``uri``, ``digest``, ``refers_to``, ``payload``) as gzipped archives.
 
     A page with ``refers_to`` becomes a revisit record without a body; all others
     are response records.  Null payloads count as empty.  Records end in blank
-    lines, which Spark's text writer puts between them.
+    lines, which Spark's text writer puts between them.  All are dated
+    ``captured_at`` (UTC), or else the time of the call.
     """
+    date = (captured_at or dt.datetime.now(dt.timezone.utc)).strftime("%Y-%m-%dT%H:%M:%SZ")
+
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
@@ -72,14 +76,14 @@ def write_archives(pages: DataFrame, path: str, segment_bytes: int = 32 << 10,
                 pieces = [block[i:i + segment_bytes] for i in range(0, len(block), segment_bytes)]
                 several = len(pieces) > 1
                 out.append(record({
-                    "WARC-Type": kind, "WARC-Record-ID": f"<{own}>", "WARC-Target-URI": uri,
+                    "WARC-Type": kind, "WARC-Record-ID": f"<{own}>", "WARC-Date": date, "WARC-Target-URI": uri,
                     "WARC-Payload-Digest": f"sha256:{digest}", "Content-Type": "application/http;msgtype=response",
                     "WARC-Profile": SAME_PAYLOAD if earlier is not None else None,
                     "WARC-Refers-To": f"<{earlier}>" if earlier is not None else None,
                     "WARC-Segment-Number": 1 if several else None}, pieces[0]))
                 for number, piece in enumerate(pieces[1:], 2):
                     out.append(record({
-                        "WARC-Type": "continuation", "WARC-Record-ID": f"<{own}/{number}>",
+                        "WARC-Type": "continuation", "WARC-Record-ID": f"<{own}/{number}>", "WARC-Date": date,
                         "WARC-Segment-Origin-ID": f"<{own}>", "WARC-Segment-Number": number,
                         "WARC-Segment-Total-Length": len(block) if number == len(pieces) else None}, piece))
             yield pa.record_batch([pa.array(out, pa.binary())], names=["record"])
@@ -154,25 +158,25 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     joined = (read_records(spark, path, segmented=True)
               .groupBy(F.coalesce("origin_id", "record_id").alias("record_id"))
               .agg(*[first(c) for c in ("record_type", "uri", "refers_to", "payload_digest")], parts.alias("parts")))
-    block = F.expr("aggregate(parts.block, cast('' as binary), (a, b) -> a || b)")
-    joined = joined.withColumn("block", block).withColumn("complete", F.coalesce(
-        (F.element_at("parts", -1)["total_length"] == F.octet_length("block"))
+    length = F.aggregate("parts", F.lit(0).cast("long"), lambda total, part: total + F.octet_length(part["block"]))
+    joined = joined.withColumn("blocks", F.col("parts.block")).withColumn("complete", F.coalesce(
+        (F.element_at("parts", -1)["total_length"] == length)
         & (F.element_at("parts", -1)["segment"] == F.size("parts")) & F.col("record_type").isNotNull(), F.lit(False)))
 
     def payloads(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in columns:
             out = []
             for value in column:
-                head, _, body = (value.as_py() or b"").partition(END)
+                head, _, body = b"".join(value.as_py() or ()).partition(END)
                 framed = b"transfer-encoding: chunked" in head.lower()
                 out.append(dechunked(body) if framed and body else body)
             yield pa.array(out, pa.binary())
 
     payloads.__annotations__ = {"columns": Iterator[pa.Array], "return": Iterator[pa.Array]}
-    names = ["record_id", "record_type", "uri", "refers_to", "payload_digest", "complete", "block"]
-    payload = F.arrow_udf(payloads, "binary")(F.when(F.col("complete"), F.col("block")))
-    return (whole.select(names).union(joined.select(names))
-            .withColumn("payload", F.when(F.col("complete"), payload)).drop("block"))
+    names = ["record_id", "record_type", "uri", "refers_to", "payload_digest", "complete", "blocks"]
+    payload = F.arrow_udf(payloads, "binary")(F.when(F.col("complete"), F.col("blocks")))
+    return (whole.withColumn("blocks", F.array("block")).select(names).union(joined.select(names))
+            .withColumn("payload", F.when(F.col("complete"), payload)).drop("blocks"))
 
 
 def repeated_payloads(pages: DataFrame, least_bytes: int = 100) -> DataFrame:
