@@ -59,12 +59,11 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
     A character that is cut in half goes as a whole.
     """
-    whole = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit(""))
     if "place" not in docs.columns:
         docs = numbered(docs)
         docs = materialize(in_order(docs, docs.select("doc_id", "row")), "ordered")
-    cut = remove_repeats(docs.select(*COLUMNS, "place"), id_col="place").withColumn(
-        "text", F.when(F.col("n_removed") == 0, F.col("text")).otherwise(whole))
+    cut = remove_repeats(docs.select(*COLUMNS, "place"), id_col="place", whole_characters=True).withColumn(
+        "text", F.when(F.col("n_removed") == 0, F.col("text")).otherwise(F.col("kept").cast("string")))
     return (cut.where("n_removed = 0 or n_removed < n_bytes")
             .withColumn("n_chars", F.char_length("text").cast("long")).select(*COLUMNS))
 

@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -105,6 +106,18 @@ def test_documents_that_share_an_id_are_kept_whole(spark, texts):
     assert [r.n_removed for r in remove_repeats(docs).collect()] == [0] * 4
 
 
+def test_cuts_leave_whole_characters(spark):
+    # Made up: à, é and ê share their first byte, so each copy ends inside a character.
+    shared = prose(41, 30)
+    texts = ["x" + shared + "à", "bad \ufffd sign " + shared + "é tail", "è" + shared + "ê end", "ø" + shared]
+    docs = collection(spark, texts).withColumns({"_id": F.lit(1), "_spans": F.lit(2), "_cut": F.lit(3)})
+    found = {r.doc_id: r for r in remove_repeats(docs, whole_characters=True).collect()}
+    assert all(r._id == 1 and r._spans == 2 and r._cut == 3 for r in found.values())
+    assert [bytes(found[i].kept).decode() for i in range(4)] == [texts[0], "bad \ufffd sign  tail", "è end", "ø"]
+    cut = corpus_pipeline.cut_repeated_passages(spark, collection(spark, texts), "")
+    assert {r.doc_id: r.text for r in cut.collect()}[1] == "bad \ufffd sign  tail"
+
+
 def test_pipeline_keeps_one_of_repeated_rows(spark, data_root):
     copies, unnamed, shared = prose(21, 80), prose(22, 80), prose(23, 40)
     docs = materialize(collection(spark, [copies, copies, unnamed, unnamed, prose(24, 80) + shared, prose(25, 80) + shared],
@@ -258,6 +271,25 @@ def test_archives_return_what_was_written(spark, texts):
     assert found["later"].record_type == "revisit" and found["later"].refers_to == "p0"
 
 
+def test_long_pages_and_urls_take_time_in_proportion(spark):
+    page = spark.range(1).select(
+        F.lit("long").alias("record_id"), F.lit("u").alias("uri"), F.lit("d").alias("digest"),
+        F.lit(None).cast("string").alias("refers_to"), F.expr("cast(repeat('0123456789abcdef', 4 << 20) as binary)").alias("payload"))
+    path = new_work_dir(spark, "archives")
+    began = time.monotonic()
+    write_archives(page, path)
+    found = read_archives(spark, path).select("complete", F.sha2("payload", 256).alias("digest")).first()
+    assert found.complete and found.digest == page.select(F.sha2("payload", 256)).first()[0]
+    dated = spark.read.text(path).where("value rlike '^WARC-Date: [0-9-]{10}T[0-9:]{8}Z'").count()
+    assert dated == spark.read.text(path).where("value like 'WARC-Record-ID:%'").count() > 2000
+
+    changes = spark.createDataFrame([("deep.org/f/f", "a", True)], "entry string, list string, listed boolean")
+    now = F.to_timestamp(F.lit("2024-01-02"))
+    url = spark.range(1).select(F.concat(F.lit("http://a.b.c.deep.org"), F.repeat(F.lit("/f"), F.lit(8000))).alias("url"), now.alias("fetched_at"))
+    assert listed_captures(url, changes.withColumn("changed_at", F.date_sub(now, 1).cast("timestamp"))).first().entry == "deep.org/f/f"
+    assert time.monotonic() - began < 40
+
+
 def test_repeated_pages_and_pages_without_id_are_archived(spark):
     long_, other = prose(31, 9000), prose(32, 50)
     rows = [(1, "u", long_), (1, "u", long_), (None, "v", other), (2, "w", long_), (2, "w", long_), (3, "x", other)]
