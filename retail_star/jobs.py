@@ -371,6 +371,17 @@ def product_demand_backtest(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.demand_backtest(_pit(spark, folder))
 
 
+def product_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten products for every customer, learned from what all customers bought."""
+    from retail_star.plans.recommendations import recommend
+    w = _wh(spark, folder)
+    return recommend(w.point_in_time_fact(), w.history_table("Customers"))
+
+
+def product_recommendation_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """How many purchases of the last half year the recommendations foresaw, next to the most-sold list."""
+    from retail_star.plans.recommendations import backtest
+    return backtest(_pit(spark, folder))
 
 # -- further analyses ----------------------------------------------------------
 
