@@ -12,7 +12,9 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from string import punctuation
 from struct import pack
+from unicodedata import is_normalized
 from zlib import crc32
 
 import numpy as np
@@ -32,6 +34,9 @@ BLOCK_TOKENS, SEGMENT_TOKENS = 1 << 18, 1 << 21
 #: A reader holds the segments of one file at a time.
 SEGMENTS_PER_FILE = 8
 
+#: Marks that, behind letters, are always tokens of their own; an apostrophe can begin an ending.
+MARKS = punctuation.replace("'", "")
+
 BLOCK_TYPE = pa.struct([("lengths", pa.list_(pa.int64())), ("checkpoint", pa.binary()), ("words", pa.binary()),
                         ("checksum", pa.int64())])
 SEGMENT_SCHEMA = pa.schema([("part", pa.int64()), ("first_token", pa.int64()), ("n_tokens", pa.int64()),
@@ -57,6 +62,7 @@ class WordIds(dict):
         self.lower = normal("Q") == "q"
         # Then the steps before the model leave a word of plain letters as it is.
         self.plain = normal("qz") == "qz" and [t for t, _ in tokenizer.pre_tokenizer.pre_tokenize_str("qz")] == ["qz"]
+        self.normal, self.letters = normal, {}
 
     def __missing__(self, stretch: str) -> bytes:
         if len(self) >= self.remember:
@@ -69,14 +75,25 @@ class WordIds(dict):
             self[stretch] = ids
         return ids
 
+    def letter(self, letter: str) -> str | None:
+        """How the model is given a letter inside a word, or None if it would part the word."""
+        if letter not in self.letters:
+            pieces = self.tokenizer.pre_tokenizer.pre_tokenize_str(self.normal("q" + letter))
+            self.letters[letter] = pieces[0][0][1:] if len(pieces) == 1 else None
+        return self.letters[letter]
+
     def encoded(self, stretch: str) -> bytes:
-        if stretch[-1:] in (".", ",") and stretch[:-1].isalpha():
-            return self[stretch[:-1]] + self[stretch[-1]]
-        letters = stretch.isascii() and stretch.isalpha()
-        if letters and self.lower and not stretch.islower():
+        word = stretch.rstrip(MARKS)
+        if len(word) < len(stretch) and word.isalpha() and self.letter(word[-1]) is not None:
+            return self[word] + self[stretch[len(word):]]
+        simple = stretch.isascii() and stretch.isalpha()
+        if simple and self.lower and not stretch.islower():
             return self[stretch.lower()]
-        if letters and self.plain:
+        if simple and self.plain:
             ids = [token.id for token in self.model.tokenize(stretch)]
+        elif self.plain and stretch.isalpha() and is_normalized("NFKC", stretch) and None not in (
+                letters := [self.letter(x) for x in stretch]):
+            ids = [token.id for token in self.model.tokenize("".join(letters))]
         else:
             ids = self.tokenizer.encode(stretch, add_special_tokens=False).ids
         return pack(f"<{len(ids)}I", *ids)

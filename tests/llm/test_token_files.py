@@ -73,3 +73,10 @@ def test_damage_is_noticed(spark, tokenizer):
     spark.read.parquet(path).withColumn("blocks", worse).write.parquet(damaged)
     with pytest.raises(PythonException, match="damaged block"):
         read_token_files(spark, damaged).count()
+
+
+def test_words_before_marks_have_the_tokenizers_ids(tokenizer):
+    """Letters whose normal form ends in a mark join the marks behind them."""
+    words, encode = token_files.WordIds(Tokenizer.from_str(tokenizer)), Tokenizer.from_str(tokenizer).encode
+    for text in ("word$$$", "Ärger.%%%", "cióntaie", "İİ.", "क़क़$%,", "it's", "o'clock!", "á.", "中文字,"):
+        assert np.frombuffer(words.encode(text), "<u4").tolist() == encode(text, add_special_tokens=False).ids
