@@ -9,9 +9,11 @@ are candidates, and candidates are verified on their whole texts.
 Each text is first held against the leader of its most crowded band, then
 against those of its other bands, which settles large groups of near copies.
 Where texts of different groups still share a draw or one of their rarest runs,
-all of them are compared if they are few.  A crowd is split by further draws,
-level by level, until few are left together: texts with a common template part,
-while near copies among them also share runs that the others lack.
+all of them are compared if they are few.  A crowd is split by further draws:
+texts with a common template part, while near copies among them also share runs
+that the others lack.  In what is still a crowd then, texts are first held
+against leaders, and at last every two texts that these left in different
+groups are compared, in blocks, so no group is too large to be searched whole.
 """
 
 from __future__ import annotations
@@ -31,7 +33,9 @@ WORDS = 5
 SAMPLES, BAND = 24, 3
 PREFIXES = (3, 6)
 #: Draws in a row that texts must share at each level, and how many texts are too many to compare all.
-LEVELS, CROWD = (1, 4, 12), 32
+LEVELS, CROWD = (1, 4), 32
+#: Texts of a crowd that one task holds against the others.
+BLOCK = 1024
 #: Rarest runs of a text that near copies are sought by.
 RAREST = 16
 #: Counters for how many texts hold a run of words.  Rare runs that share a
@@ -156,13 +160,14 @@ def draws_key(start: int, length: int):
     return F.xxhash64(F.lit(start * 100 + length), *[F.get("sample", F.lit((start + i) % SAMPLES)) for i in range(length)])
 
 
-def agreeing(pairs: DataFrame, texts: DataFrame, least_agreement: int) -> DataFrame:
-    """The pairs ``a``, ``b`` of which enough draws agree, and how many do.
+def low_bits():
+    """Half of each draw's bits: enough to tell the draws of two texts apart, and half to shuffle."""
+    return F.transform("sample", lambda x: (x.bitwiseAND(0xFFFF) - 0x8000).cast("short"))
 
-    Half of each draw's bits is enough to tell draws apart here and halves what is shuffled.
-    """
-    low_bits = F.transform("sample", lambda x: (x.bitwiseAND(0xFFFF) - 0x8000).cast("short"))
-    side = lambda c: texts.select(F.col("text_key").alias(c), low_bits.alias(f"sample_{c}"))
+
+def agreeing(pairs: DataFrame, texts: DataFrame, least_agreement: int) -> DataFrame:
+    """The pairs ``a``, ``b`` of which enough draws agree, and how many do."""
+    side = lambda c: texts.select(F.col("text_key").alias(c), low_bits().alias(f"sample_{c}"))
     same = F.size(F.filter(F.zip_with("sample_a", "sample_b", lambda x, y: x == y), lambda x: x))
     return (pairs.join(side("a"), "a").join(side("b"), "b")
             .select("a", "b", same.alias("agree")).where(F.col("agree") >= least_agreement))
@@ -183,18 +188,19 @@ def with_component(texts: DataFrame, groups: DataFrame) -> DataFrame:
         "component", F.coalesce("component", "text_key"))
 
 
-def split_pairs(texts: DataFrame) -> DataFrame:
+def split_pairs(texts: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     """``a`` > ``b``: texts of different ``component`` that share draws, or a rare run, with few other texts.
 
     Each level looks only at the crowds of the level before.  Texts that are
-    still a crowd after the last one agree in most draws and are held against
-    their leader.
+    still a crowd after the last one are held against a leader, another one for
+    each crowd they are in.  Also returns the members of these crowds
+    (``text_key``, ``key``, ``n``), for ``crowd_pairs``, or None.
     """
     def meeting(keyed: DataFrame) -> DataFrame:
         """The keys that texts of different components share, with ``n`` texts and their ``leader``."""
         return materialize(keyed.groupBy("key").agg(
             F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"),
-            F.min("text_key").alias("leader")).where("low < high").drop("low", "high"), "shared")
+            F.min_by("text_key", F.xxhash64("text_key", "key")).alias("leader")).where("low < high").drop("low", "high"), "shared")
 
     def among_few(keyed: DataFrame, shared: DataFrame) -> DataFrame:
         few = keyed.join(shared.where(F.col("n") <= CROWD), "key", "left_semi").groupBy("key").agg(
@@ -204,7 +210,7 @@ def split_pairs(texts: DataFrame) -> DataFrame:
                 .select(F.col("x.text_key").alias("a"), F.col("y.text_key").alias("b")))
 
     rare = texts.select("text_key", "component", F.explode("rare").alias("key"))
-    found, crowds = [among_few(rare, meeting(rare))], None
+    found, crowds, members = [among_few(rare, meeting(rare))], None, None
     for before, length in zip((0, *LEVELS), LEVELS):
         keys = F.array(*[F.struct(draws_key(k, length).alias("key"), (draws_key(k, before) if before else F.lit(0)).alias("wider"))
                          for k in range(SAMPLES)])
@@ -214,16 +220,33 @@ def split_pairs(texts: DataFrame) -> DataFrame:
         shared = meeting(keyed)
         found.append(among_few(keyed, shared))
         # Stored alone, the few crowds have a known size, by which Spark decides how to join them.
-        crowds = materialize(shared.where(F.col("n") > CROWD).select("key", "leader"), "crowds")
+        crowds = materialize(shared.where(F.col("n") > CROWD).select("key", "leader", "n"), "crowds")
         if crowds.isEmpty():
             break
     else:
-        found.append(keyed.join(crowds, "key").where("text_key > leader").select(
-            F.col("text_key").alias("a"), F.col("leader").alias("b")))
+        members = materialize(keyed.join(crowds, "key").select("text_key", "key", "n", "leader"), "members")
+        found.append(members.where("text_key != leader").select(
+            F.greatest("text_key", "leader").alias("a"), F.least("text_key", "leader").alias("b")))
     pairs = found[0]
     for more in found[1:]:
         pairs = pairs.union(more)
-    return pairs.distinct()
+    return pairs.distinct(), members
+
+
+def crowd_pairs(members: DataFrame, texts: DataFrame, least_agreement: int) -> DataFrame:
+    """``a`` > ``b``: all texts that share a crowd, agree in enough draws and are of different ``component``.
+
+    A crowd's texts are dealt into blocks, and each block meets the whole crowd in a task of its own.
+    """
+    keyed = members.join(texts.select("text_key", "component", low_bits().alias("sample")), "text_key")
+    divided = keyed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    keyed = materialize(keyed.join(divided, "key", "left_semi").withColumn("blocks", F.ceil(F.col("n") / BLOCK)), "divided")
+    side = lambda c, block: keyed.select("key", block.alias("block"), F.col("text_key").alias(c),
+                                         F.col("component").alias(f"of_{c}"), F.col("sample").alias(f"sample_{c}"))
+    met = side("a", F.pmod("text_key", "blocks")).join(
+        side("b", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))), ["key", "block"])
+    agree = sum((F.get("sample_a", F.lit(i)) == F.get("sample_b", F.lit(i))).cast("int") for i in range(SAMPLES))
+    return met.where("a > b and of_a != of_b").where(agree >= least_agreement).select("a", "b").distinct()
 
 
 def verified(pairs: DataFrame, texts: DataFrame, idf: np.ndarray, similarity: float) -> DataFrame:
@@ -281,9 +304,12 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc
     side = lambda c: with_component(pairs.select(F.col(c).alias("text_key"), "a", "b"), groups)
     apart = side("a").select("a", "b", F.col("component").alias("of_a")).join(
         side("b").select("a", "b", F.col("component").alias("of_b")), ["a", "b"]).where("of_a != of_b")
-    crowded = split_pairs(materialize(with_component(distinct, groups), "grouped"))
+    crowded, members = split_pairs(materialize(with_component(distinct, groups), "grouped"))
     links = links.union(link(apart.select("a", "b").union(crowded).distinct()))
     groups = materialize(connected_components(links), "groups")
+    if members is not None:
+        links = links.union(link(crowd_pairs(members, with_component(distinct, groups), SAMPLES // 2)))
+        groups = materialize(connected_components(links), "groups")
     named = with_component(signed.select("id", "text_key"), groups)
     sizes = named.groupBy("component").agg(F.min("id").alias("group"), F.count("*").alias("group_size"))
     return named.join(sizes, "component").select("id", "text_key", "group", "group_size")
