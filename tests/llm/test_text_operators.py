@@ -161,6 +161,17 @@ def test_most_links_between_all_pairs_are_found(spark):
     assert len(links) > 500 and kept >= 0.98 * len(links)
 
 
+def test_copies_that_are_near_only_to_their_original_join_its_large_group(spark):
+    # Every copy rewords another part of the original, so that two copies are less alike than the limit.
+    original = prose(7, 300, 5000).split()
+    docs = [" ".join(original)]
+    for copy in range(400):
+        at = (copy * 37) % 288
+        docs.append(" ".join(original[:at] + prose(20_000 + copy, 12, 5000).split() + original[at + 12:]))
+    found = near_duplicates(collection(spark, docs)).collect()
+    assert {r.group for r in found} == {0}
+
+
 def test_benchmark_passages_match_brute_force(spark, texts):
     items = [(1, " ".join(texts[0].split()[50:75])), (2, "Short TEXT"), (3, None), (None, "text here"), (4, "absent words")]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
