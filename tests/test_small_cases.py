@@ -9,9 +9,11 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from retail_star import session
 from retail_star.operators.fact import fact_as_loaded, fact_point_in_time
 from retail_star.operators.files import file_catalog
 from retail_star.operators.history import dimension_history
+from retail_star.operators.quality import repeated_line_keys
 from retail_star.plans.pipeline import StarStore, apply_files
 from retail_star.sources.landing import Landing
 from retail_star.specs import CUSTOMERS, FEEDS, PRODUCTS, STORES
@@ -344,3 +346,14 @@ def test_streamed_revenue_is_null_once_the_only_valued_line_moves_away(spark, tm
         apply_revenue_batch(spark, store_, landing, landing.files.where(F.col("file_path") == path), load_id)
     assert sorted((r.storeid, r.revenue, r.lines) for r in current_revenue(store_).collect()) == [
         (7, None, 1), (8, D("5.00"), 1)]
+
+
+def rows_by_task(rows):
+    return [r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect()]
+
+
+def test_more_order_lines_are_checked_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 20)
+    lines = landing_of(spark, [], OrderDetails=[line(o, 1, 1, "2.00", "d1.csv") for o in range(300)] * 2).feed("OrderDetails")
+    found = rows_by_task(repeated_line_keys(lines))
+    assert sum(found) == 300 and len(found) > int(spark.conf.get("spark.sql.shuffle.partitions"))
