@@ -15,6 +15,7 @@ from retail_star.operators.files import file_catalog
 from retail_star.operators.history import dimension_history
 from retail_star.operators.quality import repeated_line_keys
 from retail_star.plans.pipeline import StarStore, apply_files
+from retail_star.session import materialize
 from retail_star.sources.landing import Landing
 from retail_star.specs import CUSTOMERS, FEEDS, PRODUCTS, STORES
 from retail_star.streaming.store_daily import apply_revenue_batch, current_revenue
@@ -357,3 +358,17 @@ def test_more_order_lines_are_checked_by_more_tasks(spark, monkeypatch):
     lines = landing_of(spark, [], OrderDetails=[line(o, 1, 1, "2.00", "d1.csv") for o in range(300)] * 2).feed("OrderDetails")
     found = rows_by_task(repeated_line_keys(lines))
     assert sum(found) == 300 and len(found) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_more_order_lines_are_loaded_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 20)
+    path = "landing/OrderDetails/d1.csv"
+    landing = landing_of(
+        spark, [("landing/Customers/c1.csv", ts(1)), ("landing/Products/p1.csv", ts(1)), ("landing/Stores/s1.csv", ts(1)),
+                ("landing/Orders/o1.csv", ts(2)), (path, ts(3))],
+        Customers=[cust(1, "Ada", "landing/Customers/c1.csv")], Products=[prod(1, "2.00", "landing/Products/p1.csv")],
+        Stores=[store(1, "landing/Stores/s1.csv")], OrderDetails=[line(o, 1, 1, "2.00", path) for o in range(300)] * 2,
+        Orders=[order(o, 1, 1, 2, "2.00", "landing/Orders/o1.csv") for o in range(300)])
+    cat = materialize(file_catalog(landing))
+    found = rows_by_task(fact_as_loaded(cat, landing, _histories(landing, cat)))
+    assert sum(found) == 300 and len(found) > int(spark.conf.get("spark.sql.shuffle.partitions"))
