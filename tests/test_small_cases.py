@@ -372,3 +372,26 @@ def test_more_order_lines_are_loaded_by_more_tasks(spark, monkeypatch):
     cat = materialize(file_catalog(landing))
     found = rows_by_task(fact_as_loaded(cat, landing, _histories(landing, cat)))
     assert sum(found) == 300 and len(found) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_more_order_lines_are_joined_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 20)
+    conf = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1", "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"}
+    before = {name: spark.conf.get(name, None) for name in conf}
+    c, p, s, o, d = (f"landing/{feed}/1.csv" for feed in ("Customers", "Products", "Stores", "Orders", "OrderDetails"))
+    ids = range(1, 301)
+    landing = landing_of(
+        spark, [(c, ts(1)), (p, ts(1)), (s, ts(1)), (o, ts(2)), (d, ts(3))],
+        Customers=[cust(i, "Ada", c) for i in ids], Products=[prod(i, "2.00", p) for i in ids], Stores=[store(i, s) for i in ids],
+        Orders=[order(i, i, i, 2, "2.00", o) for i in ids], OrderDetails=[line(i, i, 1, "2.00", d) for i in ids])
+    cat = materialize(file_catalog(landing))
+    histories = _histories(landing, cat)
+    try:
+        for name, value in conf.items():
+            spark.conf.set(name, value)
+        found = rows_by_task(fact_as_loaded(cat, landing, histories))
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+    assert sum(found) == 300 and len(found) > int(spark.conf.get("spark.sql.shuffle.partitions"))
