@@ -14,11 +14,13 @@ texts with a common template part, while near copies among them also share runs
 that the others lack.  In what is still a crowd then, texts are first held
 against leaders, and at last every two texts that these left in different
 groups are compared, in blocks, so no group is too large to be searched whole.
+Most of these pairs are ruled out before their texts are read, by an upper bound
+of what they can have in common.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +38,8 @@ PREFIXES = (3, 6)
 LEVELS, CROWD = (1, 4), 32
 #: Texts of a crowd that one task holds against the others.
 BLOCK = 1024
+#: Parts of all runs by which the weight that two texts have in common is bounded.
+PARTS = 32
 #: Rarest runs of a text that near copies are sought by.
 RAREST = 16
 #: Counters for how many texts hold a run of words.  Rare runs that share a
@@ -136,19 +140,21 @@ def rarest(of: np.ndarray, hashes: np.ndarray, common: np.ndarray) -> pa.Array:
 
 
 def signatures(docs: DataFrame, idf: np.ndarray, common: np.ndarray, id_col: str, text_col: str) -> DataFrame:
-    """``id``, ``text_key`` (hash of the text), ``sample`` and ``rare`` runs of every row."""
+    """``id``, ``text_key`` (hash of the text), ``sample``, ``rare`` runs and ``weight`` of all runs of every row."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in blocks(batch.column(2)):
                 of, hashes, tf = shingles(block)
                 n = block.last - block.first
+                weights = weigh(hashes, tf, idf)
                 yield pa.record_batch([
                     batch.column(0).slice(block.first, n), batch.column(1).slice(block.first, n),
-                    pa.array(list(draws(of, hashes, weigh(hashes, tf, idf))), pa.list_(pa.int32())),
-                    rarest(of, hashes, common)], names=["id", "text_key", "sample", "rare"])
+                    pa.array(list(draws(of, hashes, weights)), pa.list_(pa.int32())), rarest(of, hashes, common),
+                    pa.array(np.bincount(of, weights, n).astype(np.float32))],
+                    names=["id", "text_key", "sample", "rare", "weight"])
 
     return docs.select(F.col(id_col).cast("long"), text_key(text_col), text_col).mapInArrow(
-        sign, "id long, text_key long, sample array<int>, rare array<long>")
+        sign, "id long, text_key long, sample array<int>, rare array<long>, weight float")
 
 
 def text_key(text_col: str):
@@ -233,20 +239,82 @@ def split_pairs(texts: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     return pairs.distinct(), members
 
 
-def crowd_pairs(members: DataFrame, texts: DataFrame, least_agreement: int) -> DataFrame:
-    """``a`` > ``b``: all texts that share a crowd, agree in enough draws and are of different ``component``.
+def run_parts(texts: DataFrame, idf: np.ndarray) -> DataFrame:
+    """``parts`` of each ``text_key``: the weight of its runs in each of PARTS parts of all runs.
 
-    A crowd's texts are dealt into blocks, and each block meets the whole crowd in a task of its own.
+    Runs that no other of ``texts`` has do not count, as they are never in common.
     """
-    keyed = members.join(texts.select("text_key", "component", low_bits().alias("sample")), "text_key")
-    divided = keyed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    keyed = materialize(keyed.join(divided, "key", "left_semi").withColumn("blocks", F.ceil(F.col("n") / BLOCK)), "divided")
-    side = lambda c, block: keyed.select("key", block.alias("block"), F.col("text_key").alias(c),
-                                         F.col("component").alias(f"of_{c}"), F.col("sample").alias(f"sample_{c}"))
-    met = side("a", F.pmod("text_key", "blocks")).join(
-        side("b", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))), ["key", "block"])
-    agree = sum((F.get("sample_a", F.lit(i)) == F.get("sample_b", F.lit(i))).cast("int") for i in range(SAMPLES))
-    return met.where("a > b and of_a != of_b").where(agree >= least_agreement).select("a", "b").distinct()
+    def weighed(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in batches:
+            for block in blocks(batch.column(1)):
+                yield batch.column(0).slice(block.first, block.last - block.first), *shingles(block)
+
+    def each_run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for keys, of, hashes, tf in weighed(batches):
+            yield pa.record_batch([keys.take(pa.array(of)), pa.array(hashes.view(np.int64)), pa.array(weigh(hashes, tf, idf))],
+                                  names=["text_key", "run", "weight"])
+
+    def each_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for keys, of, hashes, tf in weighed(batches):
+            part = of * PARTS + (hashes % np.uint64(PARTS)).astype(np.int64)
+            parts = np.bincount(part, weigh(hashes, tf, idf), len(keys) * PARTS).astype(np.float32).reshape(-1, PARTS)
+            yield pa.record_batch([keys, pa.array(list(parts), pa.list_(pa.float32()))], names=["text_key", "parts"])
+
+    texts = materialize(texts.select("text_key", "text"), "texts")
+    alone = texts.mapInArrow(each_run, "text_key long, run long, weight float").groupBy("run").agg(
+        F.count("*").alias("n"), F.min("text_key").alias("text_key"), F.min("weight").alias("weight")).where("n = 1")
+    alone = alone.groupBy("text_key").agg(F.array(*[
+        F.sum(F.when(F.pmod("run", F.lit(PARTS)) == i, F.col("weight")).otherwise(0.0)) for i in range(PARTS)]).alias("alone"))
+    left = F.zip_with("parts", "alone", lambda x, y: (x - y).cast("float"))
+    return (texts.mapInArrow(each_text, "text_key long, parts array<float>").join(alone, "text_key", "left")
+            .select("text_key", F.coalesce(left, "parts").alias("parts")))
+
+
+def crowd_pairs(members: DataFrame, texts: DataFrame, whole_texts: Callable[[DataFrame], DataFrame], idf: np.ndarray,
+                similarity: float, least_agreement: int) -> DataFrame:
+    """``a`` > ``b``: all texts of different ``component`` that share a crowd, agree in enough draws and can be similar.
+
+    Two texts have no more in common than the lesser of their weights in every
+    part of the runs.  A crowd's texts are dealt into blocks, and every two
+    blocks meet in a group of their own.
+    """
+    def divided(keyed: DataFrame) -> DataFrame:
+        apart = keyed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+        return materialize(keyed.join(apart, "key", "left_semi"), "divided")
+
+    def similar(common, weights):
+        """Whether texts that weigh ``weights`` together can be similar, with room for rounding."""
+        return common * (1 + similarity) >= (similarity - 1e-4) * weights
+
+    def compare(met: pa.Table) -> pa.Table:
+        column = lambda name: met.column(name).to_numpy()
+        lists = lambda name, size: met.column(name).combine_chunks().flatten().to_numpy().reshape(-1, size)
+        keys, component, weight, own = map(column, ("text_key", "component", "weight", "own"))
+        sample, parts = lists("sample", SAMPLES), lists("parts", PARTS)
+        a, b = (np.flatnonzero(own == column(side)) for side in ("low", "high"))
+        agree = np.zeros((len(a), len(b)), np.int8)
+        for k in range(SAMPLES):
+            agree += sample[a, k][:, None] == sample[b, k]
+        i, j = np.nonzero((agree >= least_agreement) & (component[a][:, None] != component[b]))
+        a, b = a[i], b[j]
+        common = np.zeros(len(a), np.float32)
+        for k in range(PARTS):
+            common += np.minimum(parts[a, k], parts[b, k])
+        keep = similar(common, weight[a] + weight[b])
+        a, b = keys[a[keep]], keys[b[keep]]
+        return pa.table({"a": np.maximum(a, b), "b": np.minimum(a, b)})
+
+    keyed = divided(members.join(texts.select("text_key", "component", "weight", low_bits().alias("sample")), "text_key"))
+    keyed = keyed.join(materialize(run_parts(whole_texts(keyed.select("text_key").distinct()), idf), "parts"), "text_key")
+    shared = F.aggregate("parts", F.lit(0.0), lambda total, x: total + x)
+    # The text most similar to another would consist of the shared runs alone.
+    keyed = divided(keyed.where(similar(shared, F.col("weight") + shared)))
+    n_blocks = F.ceil(F.col("n") / BLOCK)
+    dealt = keyed.withColumn("own", F.pmod("text_key", n_blocks)).withColumn(
+        "other", F.explode(F.sequence(F.lit(0).cast("long"), n_blocks - 1)))
+    return (dealt.select("key", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
+                         "own", "text_key", "component", "weight", "sample", "parts")
+            .groupBy("key", "low", "high").applyInArrow(compare, "a long, b long").distinct())
 
 
 def verified(pairs: DataFrame, texts: DataFrame, idf: np.ndarray, similarity: float) -> DataFrame:
@@ -288,14 +356,16 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc
     idf, common = run_weights(docs, text_col)
     signed = materialize(signatures(docs, idf, common, id_col, text_col), "signatures")
     distinct = materialize(signed.groupBy("text_key").agg(
-        F.first("sample").alias("sample"), F.first("rare").alias("rare")), "samples")
+        F.first("sample").alias("sample"), F.first("rare").alias("rare"), F.first("weight").alias("weight")), "samples")
+
+    def whole_texts(wanted: DataFrame) -> DataFrame:
+        return docs.select(text_key(text_col), F.col(text_col).alias("text")).join(
+            wanted, "text_key", "left_semi").dropDuplicates(["text_key"])
 
     def link(pairs: DataFrame) -> DataFrame:
         pairs = materialize(agreeing(pairs, distinct, SAMPLES // 2), "candidates")
         wanted = materialize(pairs.select(F.explode(F.array("a", "b")).alias("text_key")).distinct(), "wanted")
-        texts = docs.select(text_key(text_col), F.col(text_col).alias("text")).join(
-            wanted, "text_key", "left_semi").dropDuplicates(["text_key"])
-        return materialize(verified(pairs, materialize(texts, "texts"), idf, similarity), "links")
+        return materialize(verified(pairs, materialize(whole_texts(wanted), "texts"), idf, similarity), "links")
 
     # One leader per text decides most links; the rest matter only between groups.
     pairs = materialize(led_pairs(distinct), "pairs")
@@ -308,7 +378,7 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc
     links = links.union(link(apart.select("a", "b").union(crowded).distinct()))
     groups = materialize(connected_components(links), "groups")
     if members is not None:
-        links = links.union(link(crowd_pairs(members, with_component(distinct, groups), SAMPLES // 2)))
+        links = links.union(link(crowd_pairs(members, with_component(distinct, groups), whole_texts, idf, similarity, SAMPLES // 2)))
         groups = materialize(connected_components(links), "groups")
     named = with_component(signed.select("id", "text_key"), groups)
     sizes = named.groupBy("component").agg(F.min("id").alias("group"), F.count("*").alias("group_size"))

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from retail_star.llm import queries, repeated_spans
+from retail_star.llm import near_duplicates as near_copies, queries, repeated_spans
 from retail_star.llm.benchmark_overlap import benchmark_overlap
 from retail_star.llm.fingerprints import fingerprint, likeness, with_next
 from retail_star.llm.language import fit_language_model, identify_language
@@ -172,6 +172,20 @@ def test_copies_that_are_near_only_to_their_original_join_its_large_group(spark)
     assert {r.group for r in found} == {0}
 
 
+def test_texts_too_different_to_be_near_are_not_compared_whole(spark, monkeypatch):
+    # Each text rewords an eighth of one original, so any two have about two thirds of their runs in common.
+    original = prose(8, 240, 5000).split()
+    docs = []
+    for copy in range(200):
+        at = (copy * 41) % 210
+        docs.append(" ".join(original[:at] + prose(30_000 + copy, 30, 5000).split() + original[at + 30:]))
+    compared, verified = [], near_copies.verified
+    monkeypatch.setattr(near_copies, "verified", lambda pairs, *rest: compared.append(pairs.count()) or verified(pairs, *rest))
+    monkeypatch.setattr(near_copies, "LEVELS", (1, 2))
+    groups = {r.group for r in near_duplicates(collection(spark, docs)).collect()}
+    assert len(groups) > 20 and len(compared) == 3 and compared[-1] < 3000
+
+
 def test_benchmark_passages_match_brute_force(spark, texts):
     items = [(1, " ".join(texts[0].split()[50:75])), (2, "Short TEXT"), (3, None), (None, "text here"), (4, "absent words")]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
