@@ -50,6 +50,16 @@ def current_fact(store: StarStore, before_load: int | None = None) -> DataFrame
     return store.read(FACT, before_load).join(F.broadcast(newest), ["order_month", "load_id"])
 
 
+def remaining(steps: DataFrame) -> DataFrame:
+    """The fact rows, with their ``order_month``, whose ``step``s add up to more than 0.
+
+    Rows are dealt for adding up as they are for writing, so they are shuffled once.
+    """
+    dealt = steps.selectExpr("*", ORDER_MONTH, "pmod(orderid, 8) as part").repartition("order_month", "part")
+    return (dealt.groupBy("order_month", "part", *FACT_COLUMNS).agg(F.sum("step").alias("step"))
+            .where("step > 0").select(*FACT_COLUMNS, "order_month"))
+
+
 def load_days(spark: SparkSession, store: StarStore, landing, through: dt.date | None = None) -> DataFrame:
     """Load every file that arrived by the end of the day ``through`` (default: all) and is not loaded yet.
 
@@ -78,8 +88,10 @@ def load_days(spark: SparkSession, store: StarStore, landing, through: dt.date |
         touched = materialize(fact_history.touched_orders(new, landing, histories, headers, F.lit(first_day)), "touched")
         headers, lines = (rows.join(touched, "orderid", "left_semi") for rows in (headers, lines))
     changes = fact_history.daily_changes(fact_history.fact_spans(lines, headers, histories))
-    changes = materialize(changes.where(F.col("load_date") >= F.lit(first_day)), "changes")
-    store.write_load(changes, CHANGES, load_id)
+    store.write_load(changes.where(F.col("load_date") >= F.lit(first_day)), CHANGES, load_id)
+    written = store.read(CHANGES)
+    changes = (spark.createDataFrame([], CHANGE_SCHEMA) if written is None
+               else written.where(F.col("load_id") == load_id).select(*CHANGE_SCHEMA.names))
 
     # Rows are told apart by all their columns, so adding up their changes gives what is left.
     months = materialize(changes.selectExpr(ORDER_MONTH).distinct(), "months")
@@ -88,8 +100,7 @@ def load_days(spark: SparkSession, store: StarStore, landing, through: dt.date |
     if before is not None:
         steps = steps.unionByName(before.join(F.broadcast(months), "order_month", "left_semi")
                                   .select(*FACT_COLUMNS, F.lit(1).alias("step")))
-    rows = steps.groupBy(*FACT_COLUMNS).agg(F.sum("step").alias("step")).where("step > 0").drop("step")
-    (rows.selectExpr("*", ORDER_MONTH, f"{load_id} as load_id").repartition("order_month", F.pmod("orderid", F.lit(8)))
+    (remaining(steps).withColumn("load_id", F.lit(load_id))
      .sortWithinPartitions("order_month", "date_key").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("order_month", "load_id").parquet(store.path(FACT)))
     store.write_load(months, MONTHS, load_id)

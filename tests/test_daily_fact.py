@@ -7,11 +7,12 @@ from dataclasses import replace
 import pytest
 
 from oracle import duck, rows_of
-from retail_star.plans.daily_fact import CHANGES, current_fact, finished, load_days
+from retail_star.plans.daily_fact import CHANGES, current_fact, finished, load_days, remaining
 from retail_star.plans.expected_sql import POINT_IN_TIME_FACT
 from retail_star.plans.pipeline import StarStore
 from retail_star.sources.landing import read_landing
-from retail_star.specs import FACT_COLUMNS, FEEDS
+from retail_star.specs import FACT_COLUMNS, FACT_SCHEMA, FEEDS
+from test_plans import plan_text
 
 
 def facts_by_day(folder):
@@ -78,3 +79,14 @@ def test_files_of_a_loaded_day_are_refused(spark, folder, tmp_path):
     load_days(spark, store, replace(landing, files=landing.files.join(late, "file_path", "left_anti")), dt.date(2022, 7, 1))
     with pytest.raises(ValueError, match="turned up after"):
         load_days(spark, store, landing)
+
+
+def test_remaining_rows_are_shuffled_once(spark):
+    row = dict.fromkeys(FACT_COLUMNS) | {"orderid": 1, "date_key": "20240105"}
+    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in FACT_SCHEMA if f.name in row)
+    names = [f.name for f in FACT_SCHEMA if f.name in row]
+    steps = [(1, 1), (2, 1), (2, -1), (3, -1), (3, 1), (3, 1)]
+    rows = spark.createDataFrame([(*[{**row, "orderid": i}[n] for n in names], step) for i, step in steps], f"{fields}, step int")
+    found = remaining(rows)
+    assert sorted((r.orderid, r.order_month) for r in found.collect()) == [(1, "202401"), (3, "202401")]
+    assert plan_text(found).split("===")[0].count(") Exchange") == 2  # named in the tree and in the details
