@@ -3,7 +3,8 @@
 A release holds the dimensions, the calendar and the point-in-time fact as the
 files that arrived by the quarter's end define them.  All releases that are due
 are derived at once from the days on which each row held, and every table is
-split by ``release``.  The table ``releases`` is written last and names the copy
+split by ``release``.  Most rows are in most releases, so they are stored once
+with these days, and each release takes its rows from there without a shuffle.  The table ``releases`` is written last and names the copy
 that holds each table of a release, with its columns: readers see a release whole or not at all, a publish
 that stopped halfway is simply repeated, and a published release never changes.
 """
@@ -13,17 +14,17 @@ from __future__ import annotations
 import datetime as dt
 import json
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from retail_star.operators import fact_history
-from retail_star.operators.fact_history import NEVER
 from retail_star.operators.history import history_columns, open_end
 from retail_star.plans.pipeline import StarStore
 from retail_star.plans.warehouse import Warehouse, date_dimension
-from retail_star.session import new_work_dir
+from retail_star.session import materialize, new_work_dir
 from retail_star.specs import DIMENSIONS, FACT_COLUMNS
 
 RELEASES, CALENDAR, FACT = "releases", "date_dimension", "fact_point_in_time"
@@ -33,33 +34,33 @@ def quarter_name(day: Column) -> Column:
     return F.concat_ws("-Q", F.year(day), F.quarter(day))
 
 
-def in_releases(rows: DataFrame, due: list, since: str, until: Column) -> DataFrame:
-    """Each row once for every release on whose ``last_day`` it held, from ``since`` until before ``until``."""
+def calendars(warehouse: Warehouse, due: list) -> DataFrame:
+    """The calendar of every release ``due``, told apart by ``release``."""
+    arrivals = warehouse.catalog.select(F.col("file_path").alias("source_file"), "effective_date")
+    dates = (warehouse.landing.feed("Orders").join(arrivals, "source_file").groupBy("effective_date")
+             .agg(F.array(F.min("orderdate"), F.max("orderdate")).alias("dates")))
     ends = F.array(*[F.struct(F.lit(r.release).alias("release"), F.lit(r.last_day).alias("last_day")) for r in due])
-    held = F.filter(ends, lambda r: (F.col(since) <= r.last_day) & (r.last_day < until))
-    return rows.withColumn("_release", F.explode(held)).select("_release.*", *rows.columns)
+    known = dates.select("dates", F.explode(F.filter(ends, lambda r: F.col("effective_date") <= r.last_day)).alias("r"))
+    return date_dimension(known.select("r.release", F.explode("dates").alias("orderdate")), "release")
 
 
-def release_tables(warehouse: Warehouse, due: list) -> dict[str, DataFrame]:
-    """Every table of the star with the rows of all releases ``due``, told apart by ``release``."""
-    catalog, landing, histories = warehouse.catalog, warehouse.landing, warehouse.histories()
-    tables = {}
-    for spec in DIMENSIONS:
-        versions = in_releases(histories[spec.feed], due, "start_date", F.lit(NEVER))
-        closed = F.col("next_start_date") <= F.col("last_day")
-        tables[spec.dimension] = versions.withColumns({
-            "end_date": F.when(closed, F.col("next_start_date")).otherwise(open_end()),
-            "active": ~F.coalesce(closed, F.lit(False))}).select("release", *history_columns(spec))
+def fact_spans(warehouse: Warehouse) -> DataFrame:
+    """Every row the fact has held, stored with the days ``since`` and ``until`` (exclusive) it did."""
+    catalog, landing = warehouse.catalog, warehouse.landing
+    spans = fact_history.fact_spans(fact_history.first_seen_lines(catalog, landing.feed("OrderDetails")),
+                                    fact_history.header_spans(catalog, landing.feed("Orders")), warehouse.histories())
+    return materialize(spans.sortWithinPartitions("date_key", "orderid"), "spans")
 
-    arrivals = catalog.select(F.col("file_path").alias("source_file"), "effective_date")
-    dates = (landing.feed("Orders").join(arrivals, "source_file").groupBy("effective_date")
-             .agg(F.array(F.min("orderdate"), F.max("orderdate")).alias("dates")))
-    dates = in_releases(dates, due, "effective_date", F.lit(NEVER))
-    tables[CALENDAR] = date_dimension(dates.select("release", F.explode("dates").alias("orderdate")), "release")
 
-    spans = fact_history.fact_spans(fact_history.first_seen_lines(catalog, landing.feed("OrderDetails")),
-                                    fact_history.header_spans(catalog, landing.feed("Orders")), histories)
-    tables[FACT] = in_releases(spans, due, "since", F.col("until")).select("release", *FACT_COLUMNS)
+def release_tables(histories: dict, spans: DataFrame, last_day: dt.date) -> dict[str, DataFrame]:
+    """The dimensions and the fact as they were known on ``last_day``."""
+    day, tables = F.lit(last_day), {}
+    for spec in DIMENSIONS:
+        closed = F.col("next_start_date") <= day
+        tables[spec.dimension] = histories[spec.feed].where(F.col("start_date") <= day).withColumns({
+            "end_date": F.when(closed, F.col("next_start_date")).otherwise(open_end()),
+            "active": ~F.coalesce(closed, F.lit(False))}).select(*history_columns(spec))
+    tables[FACT] = spans.where((F.col("since") <= day) & (day < F.col("until"))).select(*FACT_COLUMNS)
     return tables
 
 
@@ -82,13 +83,20 @@ def publish(spark: SparkSession, store: StarStore, landing, through: dt.date | N
         return []
 
     copy = f"copy-{uuid.uuid4().hex}"
-    tables = release_tables(warehouse, due)
-    for table, rows in tables.items():
-        # Files of even size for each release, however many rows it has.
-        (rows.hint("rebalance", F.col("release")).write.partitionBy("release")
-         .parquet(f"{store.path(table)}/copy={copy}"))
-    log = spark.createDataFrame([(r.release, table, copy, rows.schema.json()) for r in due for table, rows in tables.items()],
-                                "release string, table string, copy string, columns string")
+    calendar = materialize(calendars(warehouse, due), "calendars")
+    histories, spans = warehouse.histories(), fact_spans(warehouse)
+
+    def write(release) -> list[tuple]:
+        tables = release_tables(histories, spans, release.last_day)
+        tables[CALENDAR] = calendar.where(F.col("release") == release.release).drop("release")
+        for table, rows in tables.items():
+            # Releases are kept for good, so they are packed more tightly than passing tables.
+            rows.write.option("compression", "zstd").parquet(f"{store.path(table)}/copy={copy}/release={release.release}")
+        return [(release.release, table, copy, rows.schema.json()) for table, rows in tables.items()]
+
+    with ThreadPoolExecutor(4) as pool:
+        written = [row for rows in pool.map(write, due) for row in rows]
+    log = spark.createDataFrame(written, "release string, table string, copy string, columns string")
     log.coalesce(1).write.mode("append").parquet(store.path(RELEASES))
     return [r.release for r in due]
 
@@ -99,7 +107,8 @@ def read_released(store: StarStore, table: str, *releases: str) -> DataFrame:
     if releases:
         held = held.where(F.col("release").isin(*releases))
     held = held.collect()
-    schema = T.StructType.fromJson(json.loads(held[0].columns)).add("copy", T.StringType())
+    columns = [f for f in T.StructType.fromJson(json.loads(held[0].columns)) if f.name != "release"]
+    schema = T.StructType([T.StructField("release", T.StringType()), *columns, T.StructField("copy", T.StringType())])
     # On folder names alone, so that only the folders of these releases are read.
     return (store.spark.read.schema(schema).parquet(store.path(table))
             .where(F.concat_ws("/", "copy", "release").isin([f"{r.copy}/{r.release}" for r in held])).drop("copy"))

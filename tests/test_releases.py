@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from oracle import compare, duck, rows_of
 from retail_star.plans import expected_sql as sql
 from retail_star.plans.pipeline import StarStore
-from retail_star.plans.releases import CALENDAR, FACT, publish, read_released
+from retail_star.plans.releases import CALENDAR, FACT, fact_spans, publish, read_released, release_tables
+from retail_star.plans.warehouse import Warehouse
 from retail_star.sources.landing import read_landing
 from retail_star.specs import FACT_COLUMNS, FACT_SCHEMA, FEEDS
+from test_plans import plan_text
 
 MIDDLE = dt.datetime(2023, 1, 1)
 
@@ -72,6 +74,13 @@ def test_a_publish_that_stopped_halfway_is_not_seen_and_is_repeated(spark, folde
     assert {r.release for r in days} == {"2021-Q1", "2021-Q2"}
 
 
+def test_releases_take_their_rows_without_a_shuffle(spark, folder):
+    warehouse = Warehouse(read_landing(spark, folder))
+    tables = release_tables(warehouse.histories(), fact_spans(warehouse), dt.date(2022, 12, 31))
+    assert len(tables) == 4 and all(rows.count() for rows in tables.values())
+    assert not [table for table, rows in tables.items() if "Exchange" in plan_text(rows)]
+
+
 def test_a_replaced_table_stays_readable_until_the_new_one_is_complete(spark, tmp_path):
     store = StarStore(spark, str(tmp_path))
     store.create(FACT_SCHEMA, "sales")
