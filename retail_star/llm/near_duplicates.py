@@ -200,7 +200,8 @@ def split_pairs(texts: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     Each level looks only at the crowds of the level before.  Texts that are
     still a crowd after the last one are held against a leader, another one for
     each crowd they are in.  Also returns the members of these crowds
-    (``text_key``, ``key``, ``n``), for ``crowd_pairs``, or None.
+    (``text_key``, ``key``, ``n`` and ``start``, the first of the draws they
+    share), for ``crowd_pairs``, or None.
     """
     def meeting(keyed: DataFrame) -> DataFrame:
         """The keys that texts of different components share, with ``n`` texts and their ``leader``."""
@@ -218,8 +219,8 @@ def split_pairs(texts: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     rare = texts.select("text_key", "component", F.explode("rare").alias("key"))
     found, crowds, members = [among_few(rare, meeting(rare))], None, None
     for before, length in zip((0, *LEVELS), LEVELS):
-        keys = F.array(*[F.struct(draws_key(k, length).alias("key"), (draws_key(k, before) if before else F.lit(0)).alias("wider"))
-                         for k in range(SAMPLES)])
+        keys = F.array(*[F.struct(draws_key(k, length).alias("key"), (draws_key(k, before) if before else F.lit(0)).alias("wider"),
+                                  F.lit(k).alias("start")) for k in range(SAMPLES)])
         keyed = texts.select("text_key", "component", F.explode(keys).alias("k")).select("text_key", "component", "k.*")
         if crowds is not None:
             keyed = materialize(keyed.join(crowds, keyed.wider == crowds.key, "left_semi").drop("wider"), "crowded")
@@ -230,7 +231,7 @@ def split_pairs(texts: DataFrame) -> tuple[DataFrame, DataFrame | None]:
         if crowds.isEmpty():
             break
     else:
-        members = materialize(keyed.join(crowds, "key").select("text_key", "key", "n", "leader"), "members")
+        members = materialize(keyed.join(crowds, "key").select("text_key", "key", "n", "start", "leader"), "members")
         found.append(members.where("text_key != leader").select(
             F.greatest("text_key", "leader").alias("a"), F.least("text_key", "leader").alias("b")))
     pairs = found[0]
@@ -276,7 +277,8 @@ def crowd_pairs(members: DataFrame, texts: DataFrame, whole_texts: Callable[[Dat
 
     Two texts have no more in common than the lesser of their weights in every
     part of the runs.  A crowd's texts are dealt into blocks, and every two
-    blocks meet in a group of their own.
+    blocks meet in a group of their own.  Texts alike share many crowds; a pair
+    is returned only by that of the first draws it shares.
     """
     def divided(keyed: DataFrame) -> DataFrame:
         apart = keyed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
@@ -293,18 +295,27 @@ def crowd_pairs(members: DataFrame, texts: DataFrame, whole_texts: Callable[[Dat
         sample, parts = lists("sample", SAMPLES), lists("parts", PARTS)
         a, b = (np.flatnonzero(own == column(side)) for side in ("low", "high"))
         agree = np.zeros((len(a), len(b)), np.int8)
+        low = sample.astype(np.int16)  # As in low_bits().
         for k in range(SAMPLES):
-            agree += sample[a, k][:, None] == sample[b, k]
-        i, j = np.nonzero((agree >= least_agreement) & (component[a][:, None] != component[b]))
+            agree += low[a, k][:, None] == low[b, k]
+        apart = component[a][:, None] != component[b]
+        if met.column("low")[0] == met.column("high")[0]:
+            apart = np.triu(apart)  # A block meets itself: every pair is there in both orders.
+        i, j = np.nonzero((agree >= least_agreement) & apart)
         a, b = a[i], b[j]
         common = np.zeros(len(a), np.float32)
         for k in range(PARTS):
             common += np.minimum(parts[a, k], parts[b, k])
         keep = similar(common, weight[a] + weight[b])
-        a, b = keys[a[keep]], keys[b[keep]]
+        a, b = a[keep], b[keep]
+        # Where earlier draws in a row agree, these two have met there, or were compared when few shared them.
+        same = sample[a] == sample[b]
+        in_a_row = np.logical_and.reduce([np.roll(same, -i, axis=1) for i in range(LEVELS[-1])])
+        first = in_a_row.argmax(axis=1) == met.column("start")[0].as_py()
+        a, b = keys[a[first]], keys[b[first]]
         return pa.table({"a": np.maximum(a, b), "b": np.minimum(a, b)})
 
-    keyed = divided(members.join(texts.select("text_key", "component", "weight", low_bits().alias("sample")), "text_key"))
+    keyed = divided(members.join(texts.select("text_key", "component", "weight", "sample"), "text_key"))
     keyed = keyed.join(materialize(run_parts(whole_texts(keyed.select("text_key").distinct()), idf), "parts"), "text_key")
     shared = F.aggregate("parts", F.lit(0.0), lambda total, x: total + x)
     # The text most similar to another would consist of the shared runs alone.
@@ -313,7 +324,7 @@ def crowd_pairs(members: DataFrame, texts: DataFrame, whole_texts: Callable[[Dat
     dealt = keyed.withColumn("own", F.pmod("text_key", n_blocks)).withColumn(
         "other", F.explode(F.sequence(F.lit(0).cast("long"), n_blocks - 1)))
     return (dealt.select("key", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
-                         "own", "text_key", "component", "weight", "sample", "parts")
+                         "start", "own", "text_key", "component", "weight", "sample", "parts")
             .groupBy("key", "low", "high").applyInArrow(compare, "a long, b long").distinct())
 
 

@@ -8,6 +8,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import GroupedData
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -186,6 +187,26 @@ def test_texts_too_different_to_be_near_are_not_compared_whole(spark, monkeypatc
     assert len(groups) > 20 and len(compared) == 3 and compared[-1] < 3000
 
 
+def test_texts_that_share_many_crowds_are_paired_once(spark, monkeypatch):
+    # All texts have the same draws but for one each, so any two meet in most of the crowds.
+    n, samples = 80, near_copies.SAMPLES
+    texts = spark.createDataFrame(
+        [(i, i, f"{prose(9, 60)} own{i}", [-1 - i if k == i % samples else k for k in range(samples)], [i], 60.0) for i in range(n)],
+        "text_key long, component long, text string, sample array<int>, rare array<long>, weight float")
+    returned, compare = [], GroupedData.applyInArrow
+
+    def counted(*args):
+        returned.append(compare(*args).count())
+        return compare(*args)
+
+    monkeypatch.setattr(GroupedData, "applyInArrow", counted)
+    _, members = near_copies.split_pairs(texts)
+    whole_texts = lambda wanted: texts.select("text_key", "text").join(wanted, "text_key", "left_semi")
+    found = near_copies.crowd_pairs(members, texts, whole_texts, np.ones(near_copies.COUNTERS, np.float32), 0.8, samples // 2)
+    assert {tuple(r) for r in found.collect()} == {(a, b) for a in range(n) for b in range(a)}
+    assert returned == [n * (n - 1) // 2]
+
+
 def test_benchmark_passages_match_brute_force(spark, texts):
     items = [(1, " ".join(texts[0].split()[50:75])), (2, "Short TEXT"), (3, None), (None, "text here"), (4, "absent words")]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
