@@ -179,7 +179,8 @@ def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "te
                 names=["name", "score"])
 
     score.__annotations__ = {"columns": Iterator[pa.Array], "return": Iterator[pa.Array]}
-    guess = F.arrow_udf(score, "name string, score double")
+    # Called deterministic, it would run a second time for a filter on its result.
+    guess = F.arrow_udf(score, "name string, score double").asNondeterministic()
     readable = F.coalesce(F.col(text_col).rlike("\\p{L}"), F.lit(False))
     return (docs.withColumn("_language", guess(F.lower(text_col)))
             .withColumn(lang_name, F.when(readable, F.col("_language.name")).otherwise(UNKNOWN))

@@ -368,7 +368,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                 names=["kept", "n_removed", "n_spans"])
 
     cut.__annotations__ = {"columns": Iterator[tuple[pa.Array, pa.Array]], "return": Iterator[pa.Array]}
-    shorten = F.arrow_udf(cut, "kept binary, n_removed long, n_spans long")
+    # Called deterministic, it would run a second time for a filter on its result.
+    shorten = F.arrow_udf(cut, "kept binary, n_removed long, n_spans long").asNondeterministic()
     # Longer than every column of the table, so none of them has this name.
     own = "_" * (1 + max(map(len, docs.columns)))
     found = spans.select(F.col("id").alias(own + "id"), F.col("spans").alias(own + "spans"))

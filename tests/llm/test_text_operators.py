@@ -131,6 +131,13 @@ def test_pipeline_keeps_one_of_repeated_rows(spark, data_root):
     assert mixed.count() == mixed.distinct().count() > 0
 
 
+def test_pipeline_runs_each_function_once_for_a_text(spark, texts, capsys):
+    docs = collection(spark, texts)
+    for stage in (corpus_pipeline.identify_languages, corpus_pipeline.cut_repeated_passages):
+        stage(spark, docs, "").explain()
+        assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 def test_near_duplicates_form_groups(spark, texts):
     found = {r.id: r.group for r in near_duplicates(collection(spark, texts)).collect()}
     assert [found[i] for i in range(len(texts))] == [0, 0, 0, 3, 4, 5, 5, 5, 8, 9, 10, 11, 11, 13, 14]
