stream_store_daily_revenue: derive each batch's new lines and orders once

Symptom: A micro-batch of stream_store_daily_revenue scanned the order lines over and over for one update. With 3 executors and 1500 MB for the driver it ran out of driver memory on sf0.01.
Evidence: On sf0.01 (8 batches) the order lines were scanned 66 times and the orders 66 times; each place that used the new lines found them again.
Fix: After the new lines and headers are written, the update reads them back from the state, and one join gives both what an order adds now and what it added before. The changed groups are stored once before the last sum.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2991 -> 1586 s, shuffle 12.03 -> 4.58 GB, spill 0.00 -> 0.00 GB, read 11.49 -> 6.80 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 520 -> 289 MB; at 6 GB of input CPU 11877 -> 5340 s, shuffle 71.10 -> 35.61 GB, spill 0.00 -> 0.00 GB, read 67.56 -> 39.67 GB, longest task 14 -> 7 s, peak JVM execution memory of a task 814 -> 730 MB; with hot keys, at 1 GB of input CPU 3273 -> 1464 s, shuffle 10.52 -> 4.03 GB, spill 0.00 -> 0.00 GB, read 11.15 -> 6.59 GB, longest task 5 -> 12 s, peak JVM execution memory of a task 518 -> 296 MB.

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from retail_star.functions.money import line_total
 from retail_star.operators.files import passing_files, rows_of_files
 from retail_star.plans.pipeline import FILE_LOG, StarStore, new_files_catalog
+from retail_star.session import materialize
 from retail_star.streaming.notices import landing_of, read_notices
 
 HEADERS = "headers"
@@ -33,9 +34,7 @@ DAILY = "daily_revenue"
 LINE_KEY = ["orderid", "productid", "quantity", "price"]
 
 
-def _current_headers(headers: DataFrame | None) -> DataFrame | None:
-    if headers is None:
-        return None
+def _current_headers(headers: DataFrame) -> DataFrame:
     latest = headers.groupBy("orderid").agg(
         F.max_by(F.struct("storeid", "orderdate"), "file_seq").alias("h"))
     return latest.select("orderid", "h.storeid", "h.orderdate")
@@ -46,11 +45,13 @@ def _or_empty(spark: SparkSession, stored: DataFrame | None, like: DataFrame) ->
     return stored if stored is not None else spark.createDataFrame([], like.schema)
 
 
-def _contribution(headers: DataFrame, lines: DataFrame, sign: int) -> DataFrame:
-    joined = lines.join(headers, "orderid").withColumn("total", line_total(F.col("quantity"), F.col("price")))
+def _contribution(headers: DataFrame, lines: DataFrame) -> DataFrame:
+    """What orders add to their groups: under each header, times its ``sign``, the lines of loads before ``until``."""
+    joined = lines.join(headers, "orderid").where(F.col("load_id") < F.col("until")) \
+        .withColumn("total", line_total(F.col("quantity"), F.col("price")))
     return joined.groupBy("storeid", "orderdate").agg(
-        (F.sum("total") * sign).alias("revenue"), (F.count("*") * sign).alias("lines"),
-        (F.count("total") * sign).alias("valued"))
+        F.sum(F.col("total") * F.col("sign")).alias("revenue"), F.sum("sign").alias("lines"),
+        F.sum(F.when(F.col("total").isNull(), 0).otherwise(F.col("sign"))).alias("valued"))
 
 
 def _summed(parts: DataFrame) -> DataFrame:
@@ -77,28 +78,27 @@ def apply_revenue_batch(spark: SparkSession, store: StarStore, landing, files: D
     batch_lines = (landing.feed("OrderDetails").join(od, "source_file", "left_semi")
                    .select(*LINE_KEY).distinct())
     old_lines = store.read(LINES, before_load=load_id)
-    old_headers = store.read(HEADERS, before_load=load_id)
     fresh_lines = batch_lines if old_lines is None else _null_safe_anti(
         batch_lines, old_lines.select(*LINE_KEY), LINE_KEY)
     store.write_load(fresh_lines, LINES, load_id)
     store.write_load(new_headers, HEADERS, load_id)
 
-    affected = (new_headers.select("orderid").union(fresh_lines.select("orderid"))
+    # From here on only stored rows are read: the feeds and the check for seen lines are done once a batch.
+    lines, headers = (_or_empty(spark, store.read(table, before_load=load_id + 1), rows.withColumn("load_id", F.lit(load_id)))
+                      for table, rows in ((LINES, fresh_lines), (HEADERS, new_headers)))
+    of_batch = F.col("load_id") == load_id
+    affected = (headers.where(of_batch).select("orderid").union(lines.where(of_batch).select("orderid"))
                 .filter(F.col("orderid").isNotNull()).distinct())
-    all_lines = _or_empty(spark, store.read(LINES, before_load=load_id + 1),
-                          fresh_lines).select(*LINE_KEY)
-    now_headers = _current_headers(_or_empty(spark, store.read(HEADERS, before_load=load_id + 1),
-                                             new_headers))
-    parts = [_contribution(now_headers.join(affected, "orderid", "left_semi"),
-                           all_lines.join(affected, "orderid", "left_semi"), 1)]
-    if old_headers is not None and old_lines is not None:
-        was = _current_headers(old_headers).join(affected, "orderid", "left_semi")
-        parts.append(_contribution(was, old_lines.select(*LINE_KEY)
-                                   .join(affected, "orderid", "left_semi"), -1))
-    delta = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    delta = _summed(delta)
+    headers = materialize(headers.join(affected, "orderid", "left_semi"), "affected-headers")
+
+    def headers_before(load: int, sign: int) -> DataFrame:
+        return _current_headers(headers.where(F.col("load_id") < load)).withColumns({"until": F.lit(load), "sign": F.lit(sign)})
+
+    delta = _summed(_contribution(headers_before(load_id + 1, 1).unionByName(headers_before(load_id, -1)),
+                                  lines.join(headers.select("orderid"), "orderid", "left_semi")))
     previous = current_revenue(store, before_load=load_id, keep_empty=True)
     if previous is not None:
+        delta = materialize(delta, "changes")
         touched = previous.join(delta.select("storeid", "orderdate"), ["storeid", "orderdate"],
                                 "left_semi")
         delta = _summed(delta.unionByName(touched))

@@ -349,6 +349,34 @@ def test_streamed_revenue_is_null_once_the_only_valued_line_moves_away(spark, tm
         (7, None, 1), (8, D("5.00"), 1)]
 
 
+def test_streamed_revenue_reads_no_feed_again_for_odd_and_late_rows(spark, tmp_path):
+    orders, details = "landing/Orders/", "landing/OrderDetails/"
+    loads = [[orders + "o1.csv"], [details + "l1.csv"], [orders + "o2.csv", details + "l2.csv"], [orders + "empty.csv"], [orders + "o3.csv"]]
+    landing = landing_of(
+        spark, [(path, ts(day)) for day, paths in enumerate(loads, 1) for path in paths],
+        Orders=[order(1, 1, 7, 1, "5.00", orders + "o1.csv"), order(2, 1, 7, 1, "5.00", orders + "o1.csv"),
+                order(1, 1, 8, 1, "5.00", orders + "o2.csv"), order(9, 1, 8, 2, "5.00", orders + "o3.csv")],
+        OrderDetails=[*[line(1, 1, 1, "5.00", details + "l1.csv")] * 2, line(None, 1, 1, "5.00", details + "l1.csv"),
+                      line(2, 1, None, "5.00", details + "l1.csv"), line(9, None, 3, "1.00", details + "l1.csv"),
+                      line(1, 1, 1, "5.00", details + "l2.csv"), line(1, 2, 1, "2.00", details + "l2.csv"),
+                      line(None, 1, 1, "5.00", details + "l2.csv"), line(9, None, 3, "1.00", details + "l2.csv")])
+    for feed, rows in landing.feeds.items():
+        rows.write.parquet(f"{tmp_path}/feeds/{feed}")
+    landing = Landing(files=landing.files, feeds={feed: spark.read.parquet(f"{tmp_path}/feeds/{feed}") for feed in landing.feeds})
+
+    class Watched(StarStore):
+        def write_load(self, df, table, load_id):
+            if table == "daily_revenue":
+                assert not [f for f in df.inputFiles() if "/feeds/" in f]
+            super().write_load(df, table, load_id)
+
+    store_ = Watched(spark, f"{tmp_path}/state")
+    for load_id, paths in [*enumerate(loads), (4, loads[4])]:  # the last one is replayed
+        apply_revenue_batch(spark, store_, landing, landing.files.where(F.col("file_path").isin(paths)), load_id)
+    assert sorted((r.storeid, r.orderdate.day, r.revenue, r.lines) for r in current_revenue(store_).collect()) == [
+        (7, 1, None, 1), (8, 1, D("7.00"), 2), (8, 2, D("3.00"), 1)]
+
+
 def rows_by_task(rows):
     return [r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect()]
 
