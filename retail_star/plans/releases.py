@@ -83,16 +83,19 @@ def publish(spark: SparkSession, store: StarStore, landing, through: dt.date | N
         return []
 
     copy = f"copy-{uuid.uuid4().hex}"
-    calendar = materialize(calendars(warehouse, due), "calendars")
+    calendar = calendars(warehouse, due)
+    # Small, so all releases are written at once, each to the folder from which it is read.
+    calendar.write.option("compression", "zstd").partitionBy("release").parquet(f"{store.path(CALENDAR)}/copy={copy}")
+    calendar_columns = calendar.drop("release").schema.json()
     histories, spans = warehouse.histories(), fact_spans(warehouse)
 
     def write(release) -> list[tuple]:
         tables = release_tables(histories, spans, release.last_day)
-        tables[CALENDAR] = calendar.where(F.col("release") == release.release).drop("release")
         for table, rows in tables.items():
             # Releases are kept for good, so they are packed more tightly than passing tables.
             rows.write.option("compression", "zstd").parquet(f"{store.path(table)}/copy={copy}/release={release.release}")
-        return [(release.release, table, copy, rows.schema.json()) for table, rows in tables.items()]
+        return [(release.release, CALENDAR, copy, calendar_columns),
+                *((release.release, table, copy, rows.schema.json()) for table, rows in tables.items())]
 
     with ThreadPoolExecutor(4) as pool:
         written = [row for rows in pool.map(write, due) for row in rows]

@@ -12,7 +12,7 @@ from retail_star.plans import expected_sql as sql
 from retail_star.plans.pipeline import StarStore
 from retail_star.plans.releases import CALENDAR, FACT, fact_spans, publish, read_released, release_tables
 from retail_star.plans.warehouse import Warehouse
-from retail_star.sources.landing import read_landing
+from retail_star.sources.landing import Landing, read_landing
 from retail_star.specs import FACT_COLUMNS, FACT_SCHEMA, FEEDS
 from test_plans import plan_text
 
@@ -97,3 +97,21 @@ def test_a_replaced_table_stays_readable_until_the_new_one_is_complete(spark, tm
     assert (store.read("sales").count(), store.read("stock").count()) == (5, 2)
     store.create(FACT_SCHEMA, "sales", replace=True)
     assert store.read("sales").count() == 0 and store.read("sales").schema == FACT_SCHEMA
+
+
+def test_calendars_of_all_releases_are_written_at_once(spark, tmp_path):
+    # Made-up files: no order is known in the first quarter, and one order has no date.
+    files = [("landing/Stores/s.csv", dt.datetime(2023, 1, 5)), ("landing/Orders/a.csv", dt.datetime(2023, 4, 5)),
+             ("landing/Orders/b.csv", dt.datetime(2023, 7, 5))]
+    orders = [(1, 1, 1, dt.date(2023, 4, 1), None, "x", files[1][0]), (2, 1, 1, None, None, "x", files[1][0]),
+              (3, 1, 1, dt.date(2023, 4, 3), None, "x", files[2][0])]
+    landing = Landing(spark.createDataFrame(files, "file_path string, arrived_at timestamp_ntz"),
+                      {s.feed: spark.createDataFrame(orders if s.feed == "Orders" else [], s.schema()) for s in FEEDS})
+    store = StarStore(spark, str(tmp_path))
+    assert publish(spark, store, landing, dt.date(2023, 3, 31)) == ["2023-Q1"]
+    assert read_released(store, CALENDAR).count() == 0
+    assert publish(spark, store, landing) == ["2023-Q2", "2023-Q3"]
+    days = read_released(store, CALENDAR)
+    assert {r.release: r["count"] for r in days.groupBy("release").count().collect()} == {"2023-Q2": 1, "2023-Q3": 3}
+    # A part file is named after its number and the write that made it.
+    assert len({path.name.split("-", 2)[2].split(".")[0].rsplit("-", 1)[0] for path in tmp_path.glob(f"{CALENDAR}/*/release=*/part-*")}) == 1
